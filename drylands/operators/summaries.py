@@ -8,6 +8,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
+from drylands.functions.numeric import round_half_even
 from pyspark.sql import types as T
 
 from drylands.functions.aridity import ZONE_NAMES, zone_rank
@@ -167,8 +169,8 @@ def trend_test(annual: DataFrame, min_years: int = 4) -> DataFrame:
         _kendall_group, TREND_SCHEMA)
     return (eligible.join(kendall, "station")
             .select("station", "n_years",
-                    F.bround("tau", 3).alias("tau"),
-                    F.bround("p_value", 3).alias("p_value"),
-                    F.bround("slope_raw", 3).alias("slope"),
+                    round_half_even(F.col("tau"), 3).alias("tau"),
+                    round_half_even(F.col("p_value"), 3).alias("p_value"),
+                    round_half_even(F.col("slope_raw"), 3).alias("slope"),
                     F.when(F.col("slope_raw") > 0, F.lit("INCREASING"))
                     .otherwise(F.lit("DECLINING")).alias("direction")))
