@@ -68,24 +68,21 @@ def fit_boosted_regressor(train: DataFrame, validation: DataFrame | None,
                           patience: int = BOOST_PATIENCE, seed: int = SEED) -> tuple[GBTRegressionModel, int]:
     """Squared-error boosting with early stopping on validation RMSE.
 
-    The full run is scored round by round on the validation rows; the kept
-    round count is refitted with the same seed, which reproduces the first
-    rounds exactly.  MLlib has no L1/L2 leaf penalty and samples features
-    per node rather than per tree.
+    The full run is scored round by round on the validation rows and the
+    number of rounds to keep is returned with the model; predictions use
+    only those first rounds.  (Refitting with fewer rounds would not
+    reproduce them: the row subsamples of all rounds are drawn together.)
+    MLlib has no L1/L2 leaf penalty and samples features per node rather
+    than per tree.
     """
-    def make(rounds: int) -> GBTRegressor:
-        return GBTRegressor(featuresCol="features", labelCol="label", maxIter=rounds, maxDepth=depth,
-                            stepSize=rate, subsamplingRate=sampling,
-                            featureSubsetStrategy=str(sampling), seed=seed, maxBins=MAX_BINS,
-                            lossType="squared")
-    model = make(max_rounds).fit(train)
+    model = GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_rounds, maxDepth=depth,
+                         stepSize=rate, subsamplingRate=sampling, featureSubsetStrategy=str(sampling),
+                         seed=seed, maxBins=MAX_BINS, maxMemoryInMB=MAX_MEMORY_MB,
+                         lossType="squared").fit(train)
     if validation is None or validation.isEmpty():
-        return model, max_rounds
+        return model, model.getNumTrees
     losses = model.evaluateEachIteration(validation, "squared")
-    rounds = best_round(list(losses), patience)
-    if rounds < model.getNumTrees:
-        model = make(rounds).fit(train)
-    return model, rounds
+    return model, best_round(list(losses), patience)
 
 
 def predict(model, rows: DataFrame) -> DataFrame:
@@ -162,9 +159,10 @@ def zone_probabilities(scored: DataFrame, labels: list[str], kind: str) -> DataF
 def class_weight_table(train: DataFrame, label: str = "zone") -> DataFrame:
     """Balanced weights N / (K * n) per class."""
     counts = train.groupBy(label).agg(F.count(F.lit(1)).alias("n"))
-    totals = counts.agg(F.sum("n").alias("N"), F.count(F.lit(1)).alias("K"))
+    totals = counts.agg(F.sum("n").alias("total_rows"), F.count(F.lit(1)).alias("n_classes"))
     return (counts.crossJoin(F.broadcast(totals))
-            .select(label, "n", (F.col("N") / (F.col("K") * F.col("n"))).cast("double").alias("weight")))
+            .select(label, "n", (F.col("total_rows") / (F.col("n_classes") * F.col("n")))
+                    .cast("double").alias("weight")))
 
 
 

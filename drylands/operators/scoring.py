@@ -162,9 +162,10 @@ def interval_coverage(rows: DataFrame, by: list[str]) -> DataFrame:
         F.avg(F.col("upper") - F.col("lower")).alias("mean_width"))
 
 
-def conformal_level(n: Column, alpha: float) -> Column:
+def conformal_level(n: Column, alpha) -> Column:
     """``min(1, ceil((n + 1) * (1 - alpha)) / n)`` in double precision."""
-    return F.least(F.lit(1.0), F.ceil((n.cast("double") + 1.0) * F.lit(1.0 - alpha)).cast("double")
+    a = alpha if isinstance(alpha, Column) else F.lit(float(alpha))
+    return F.least(F.lit(1.0), F.ceil((n.cast("double") + 1.0) * (F.lit(1.0) - a)).cast("double")
                    / n.cast("double"))
 
 
@@ -214,3 +215,33 @@ def conformal_half_width(residuals: DataFrame, alpha: float = 0.1, group: str =
         F.struct(F.lit(k).alias(group), F.col(f"q{i}").alias("half_width"))
         for i, k in enumerate(keys)])).alias("s")).select("s.*")
     return level.join(long, group).select(group, "n", "level", "half_width")
+
+
+def quantiles_at_levels(values: DataFrame, value: str, levels: DataFrame, key: str) -> DataFrame:
+    """Interpolated quantiles of one value column at many levels.
+
+    ``levels`` holds ``key`` and ``level``.  The values are ranked once with
+    a distributed sort; each level needs only the two order statistics
+    around ``level * (n - 1)``, fetched with equi-joins on the rank.
+    """
+    n = values.agg(F.count(F.lit(1)).alias("n"))
+    ranked = ordered_index(values.select(value), [value], "_rank")
+    target = (levels.crossJoin(F.broadcast(n))
+              .withColumn("_p", F.col("level") * (F.col("n") - 1))
+              .withColumn("_lo", F.floor("_p").cast("int"))
+              .withColumn("_hi", F.ceil("_p").cast("int")))
+    lo = ranked.select(F.col("_rank").alias("_lo"), F.col(value).alias("_vlo"))
+    hi = ranked.select(F.col("_rank").alias("_hi"), F.col(value).alias("_vhi"))
+    return (target.join(lo, "_lo", "left").join(hi, "_hi", "left")
+            .withColumn("quantile", F.col("_vlo") + (F.col("_p") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo")))
+            .select(key, "n", "level", "quantile"))
+
+
+def conformal_widths_at(residuals: DataFrame, alphas: DataFrame) -> DataFrame:
+    """Conformal half-width for every requested miscoverage ``alpha``."""
+    n = residuals.agg(F.count(F.lit(1)).alias("n_cal"))
+    levels = (alphas.crossJoin(F.broadcast(n))
+              .withColumn("level", conformal_level(F.col("n_cal"), F.col("alpha")))
+              .select("alpha", "level"))
+    return (quantiles_at_levels(residuals, "r", levels, "alpha")
+            .select("alpha", F.col("quantile").alias("half_width")))

@@ -23,7 +23,7 @@ from drylands.operators import models as mdl
 from drylands.operators import trees
 from drylands.operators.scoring import conformal_half_width
 from drylands.plans.features import feature_table
-from drylands.session import checkpoint_dir
+from drylands.session import checkpoint_dir, setting
 from drylands.sources import model_store
 
 FORECAST_FEATURES = feat.FORECAST_FEATURES
@@ -54,9 +54,14 @@ class ServedForest:
     path: str
 
 
-def fit_forest(spark: SparkSession, data_dir: str, num_trees: int = mdl.FOREST_TREES,
+def forest_trees(spark: SparkSession) -> int:
+    return setting(spark, "forest.trees", mdl.FOREST_TREES)
+
+
+def fit_forest(spark: SparkSession, data_dir: str, num_trees: int | None = None,
                frame: DataFrame | None = None) -> ServedForest:
     """Fit the pooled forest, store it with its feature list and validation residuals."""
+    num_trees = num_trees or forest_trees(spark)
     frame = frame if frame is not None else training_frame(spark, data_dir)
     model = mdl.fit_forest_regressor(_part(frame, "train"), num_trees=num_trees)
     val = model.transform(_part(frame, "validation"))
@@ -73,8 +78,9 @@ def _served(spark: SparkSession, path: str, model) -> ServedForest:
     return ServedForest(model, ens, path)
 
 
-def served_forest(spark: SparkSession, data_dir: str, num_trees: int = mdl.FOREST_TREES) -> ServedForest:
+def served_forest(spark: SparkSession, data_dir: str, num_trees: int | None = None) -> ServedForest:
     """The stored forest for this input, fitted and stored first if absent."""
+    num_trees = num_trees or forest_trees(spark)
     path = model_store.store_path(spark, "forest", data_dir, num_trees)
     if model_store.is_complete(spark, path):
         model, features, _ = model_store.load(spark, path, RandomForestRegressionModel)
@@ -202,17 +208,45 @@ def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- boosting
 
+BOOST_SCHEMA = T.StructType([
+    T.StructField("station", T.StringType()), T.StructField("year", T.IntegerType()),
+    T.StructField("month", T.IntegerType()), T.StructField("actual", T.DoubleType()),
+    T.StructField("prediction", T.DoubleType()), T.StructField("rounds", T.IntegerType())])
+
+
+def truncated(ens: trees.Ensemble, rounds: int) -> trees.Ensemble:
+    """The first ``rounds`` trees of a boosted ensemble."""
+    from dataclasses import replace
+    return replace(ens, roots=ens.roots[:rounds], weights=ens.weights[:rounds])
+
+
+def boosted_predict(rows: DataFrame, ens: trees.Ensemble, rounds: int) -> DataFrame:
+    """Boosted predictions from the kept rounds, per row of (key, forecast, label)."""
+    bc = rows.sparkSession.sparkContext.broadcast(truncated(ens, rounds))
+
+    def run(batches):
+        e = bc.value
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            yield pd.DataFrame({"station": pdf["station"], "year": pdf["year"], "month": pdf["month"],
+                                "actual": pdf["label"],
+                                "prediction": trees.ensemble_predict(e, _matrix(pdf, "forecast")),
+                                "rounds": np.full(len(pdf), rounds, dtype="int32")})
+    return rows.select("station", "year", "month", "forecast", "label").mapInPandas(run, BOOST_SCHEMA)
+
+
 def boosted_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted regressor with patience early stopping; test predictions and kept rounds."""
     frame = training_frame(spark, data_dir)
-    model, rounds = mdl.fit_boosted_regressor(_part(frame, "train"), _part(frame, "validation"))
+    model, rounds = mdl.fit_boosted_regressor(
+        _part(frame, "train"), _part(frame, "validation"),
+        max_rounds=setting(spark, "boosted.max_rounds", mdl.BOOST_MAX_ROUNDS))
     path = model_store.store_path(spark, "boosted", data_dir)
-    val = model.transform(_part(frame, "validation")).select(
-        F.lit("boosted").alias("model"), F.abs(F.col("label") - F.col("prediction")).alias("r"))
-    model_store.save(spark, path, model, FORECAST_FEATURES, {"rounds": rounds}, val)
-    return model.transform(_part(frame, "test")).select(
-        "station", "year", "month", F.col("label").alias("actual"), "prediction",
-        F.lit(rounds).cast("int").alias("rounds"))
+    model_store.save(spark, path, model, FORECAST_FEATURES, {"rounds": rounds})
+    ens = trees.load_ensemble(spark, path + "/model", model.treeWeights, average=False,
+                              n_features=len(FORECAST_FEATURES))
+    return boosted_predict(frame.filter(F.col("split") == "test"), ens, rounds)
 
 
 # ---------------------------------------------------------------- rollouts

@@ -80,3 +80,11 @@ def ensure_local_dir(path: str) -> None:
     local = local_path(path)
     if local is not None:
         os.makedirs(local, exist_ok=True)
+
+
+def setting(spark: SparkSession, name: str, default):
+    """A job setting from ``spark.drylands.<name>``, typed like its default."""
+    raw = spark.conf.get(f"spark.drylands.{name}", None)
+    if raw is None:
+        return default
+    return type(default)(raw)

@@ -19,7 +19,13 @@ def spark():
     ckpt = tempfile.mkdtemp(prefix="drylands-test-")
     session = build_session("local[4]", "drylands-tests", shuffle_partitions=4,
                             extra={"spark.checkpoint.dir": ckpt,
-                                   "spark.driver.memory": "8g"})
+                                   "spark.driver.memory": "8g",
+                                   # Small ensembles keep the suite quick; the
+                                   # laws under test do not depend on size.
+                                   "spark.drylands.forest.trees": "12",
+                                   "spark.drylands.boosted.max_rounds": "15",
+                                   "spark.drylands.zone_forest.trees": "12",
+                                   "spark.drylands.zone_boosted.rounds": "6"})
     yield session
     session.stop()
 

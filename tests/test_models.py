@@ -102,3 +102,22 @@ def test_linear_rollout_matches_step_by_step(spark):
     r24 = got[-1]
     assert r24.upper - r24.lower == pytest.approx(4.0 * (1 + 0.05 * 23))
     assert got[0].de_martonne_pred == pytest.approx(1.5 + 0.5 * 20 + 0.2 * 10 + 0.1 * 20 + 0.1 * 15 + 0.05 * 15)
+
+
+def test_boosted_kept_rounds_match_mllib_prefix(spark, frame):
+    from drylands.operators import models as mdl
+    from drylands.operators.trees import load_ensemble
+    import tempfile
+    train = jobs._part(frame, "train")
+    model, rounds = mdl.fit_boosted_regressor(train, jobs._part(frame, "validation"), max_rounds=12,
+                                              patience=3)
+    assert 1 <= rounds <= 12
+    path = tempfile.mkdtemp(prefix="drylands-gbt-")
+    model.write().overwrite().save(path + "/m")
+    ens = load_ensemble(spark, path + "/m", model.treeWeights, average=False, n_features=15)
+    pdf = model.transform(jobs._part(frame, "test").limit(200)).select("forecast", "prediction").toPandas()
+    from drylands.operators.trees import ensemble_predict
+    x = np.array(pdf.forecast.tolist())
+    assert np.allclose(ensemble_predict(ens, x), pdf.prediction, atol=1e-9)
+    out = jobs.boosted_predict(frame.filter(F.col("split") == "test"), ens, rounds).toPandas()
+    assert (out.rounds == rounds).all()
