@@ -60,23 +60,37 @@ def gamma_params(n_pos: pd.Series, sum_x: pd.Series, sum_ln: pd.Series,
     return pd.DataFrame({"shape": shape, "scale": scale})
 
 
-@pandas_udf(T.DoubleType())
-def spi_value(total: pd.Series, n_totals: pd.Series, window: pd.Series, n_zero: pd.Series,
-              n_pos: pd.Series, sum_x: pd.Series, sum_ln: pd.Series, min_x: pd.Series,
-              max_x: pd.Series) -> pd.Series:
-    t = total.to_numpy(dtype=float)
-    nt = n_totals.to_numpy(dtype=float)
-    shape, scale = fit_gamma_arrays(n_pos.to_numpy(dtype=float), sum_x.to_numpy(dtype=float),
-                                    sum_ln.to_numpy(dtype=float), min_x.to_numpy(dtype=float),
-                                    max_x.to_numpy(dtype=float))
-    ok = ~np.isnan(t) & (nt >= window.to_numpy(dtype=float) + 1) & ~np.isnan(shape)
+def spi_arrays(total, n_totals, window, n_zero, n_pos, sum_x, sum_ln, min_x, max_x) -> np.ndarray:
+    """SPI of totals given their station's fit statistics (NaN where undefined)."""
+    t = np.asarray(total, dtype=float)
+    nt = np.asarray(n_totals, dtype=float)
+    shape, scale = fit_gamma_arrays(n_pos, sum_x, sum_ln, min_x, max_x)
+    ok = ~np.isnan(t) & (nt >= float(window) + 1) & ~np.isnan(shape)
     out = np.full(t.shape, np.nan)
     if np.any(ok):
-        p_zero = n_zero.to_numpy(dtype=float)[ok] / nt[ok]
+        p_zero = np.asarray(n_zero, dtype=float)[ok] / nt[ok]
         g = gamma_cdf(t[ok], shape[ok], scale[ok])
         c = np.clip(p_zero + (1.0 - p_zero) * g, CDF_CLAMP, 1.0 - CDF_CLAMP)
         out[ok] = norm_ppf(c)
-    return pd.Series(out)
+    return out
+
+
+_STATS = ["n_totals", "n_zero", "n_pos", "sum_x", "sum_ln", "min_x", "max_x"]
+SPI_OUTPUT = T.StructType([T.StructField(c, T.DoubleType()) for c in
+                           ["spi3", "spi6", "spi12", "spi3_lag1", "spi6_lag1"]])
+
+
+@pandas_udf(SPI_OUTPUT)
+def spi_all(inputs: pd.DataFrame) -> pd.DataFrame:
+    """All SPI columns of a batch in one pass: windows 3, 6, 12 and the previous
+    row's 3 and 6 (the previous row's total under the same station fit)."""
+    out = {}
+    for n in TOTAL_WINDOWS:
+        stats = [inputs[f"{k}_{n}"].to_numpy(dtype=float) for k in _STATS]
+        out[f"spi{n}"] = spi_arrays(inputs[f"t_{n}"].to_numpy(dtype=float), stats[0], n, *stats[1:])
+        if n in (3, 6):
+            out[f"spi{n}_lag1"] = spi_arrays(inputs[f"p_{n}"].to_numpy(dtype=float), stats[0], n, *stats[1:])
+    return pd.DataFrame(out)[[f.name for f in SPI_OUTPUT.fields]]
 
 
 def _fit_stats(total: Column) -> dict[str, Column]:
@@ -95,19 +109,26 @@ def _fit_stats(total: Column) -> dict[str, Column]:
 def add_spi(df: DataFrame, windows: list[int] = TOTAL_WINDOWS) -> DataFrame:
     """Add ``spi<n>`` from ``precip_total<n>`` plus ``spi3_lag1`` and ``spi6_lag1``.
 
-    All calendar months of a station are pooled in one fit per window.
+    All calendar months of a station are pooled in one fit per window.  The
+    fit statistics are station-window aggregates and the previous row's
+    total is a lag, so everything the Python step needs is computed on the
+    station partitioning first and the five SPI columns come out of one
+    Arrow pass, with no shuffle after it.
     """
+    if list(windows) != TOTAL_WINDOWS:
+        raise ValueError("SPI is defined for windows 3, 6 and 12")
     by_station = Window.partitionBy("station")
-    out = df
+    w = station_order()
+    fields = []
     for n in windows:
         total = F.col(f"precip_total{n}")
-        stats = {k: v.over(by_station) for k, v in _fit_stats(total).items()}
-        out = out.withColumn(f"spi{n}", spi_value(
-            total, stats["n_totals"], F.lit(n), stats["n_zero"], stats["n_pos"],
-            stats["sum_x"], stats["sum_ln"], stats["min_x"], stats["max_x"]))
-    w = station_order()
-    return out.withColumns({"spi3_lag1": F.lag("spi3", 1).over(w),
-                            "spi6_lag1": F.lag("spi6", 1).over(w)})
+        fields.append(total.alias(f"t_{n}"))
+        fields.append(F.lag(total, 1).over(w).alias(f"p_{n}"))
+        fields += [v.over(by_station).alias(f"{k}_{n}") for k, v in _fit_stats(total).items()]
+    spi = spi_all(F.struct(*fields))
+    return df.withColumn("_spi", spi).select(
+        *df.columns, *[F.nanvl(F.col(f"_spi.{c}"), F.lit(None).cast("double")).alias(c)
+                       for c in ["spi3", "spi6", "spi12", "spi3_lag1", "spi6_lag1"]])
 
 
 def gamma_fit(totals: DataFrame, windows: list[int] = TOTAL_WINDOWS) -> DataFrame:
