@@ -11,8 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import OneVsRestModel, RandomForestClassificationModel
-from pyspark.ml.regression import GBTRegressionModel, LinearRegression, RandomForestRegressionModel
+from pyspark.ml.regression import LinearRegression, RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -309,5 +308,3 @@ def forecast_all_stations(spark: SparkSession, data_dir: str, horizon: int = 12,
     write_result(table, root, "forecasts")
     return read_result(spark, root, "forecasts")
 
-
-__all__ = ["GBTRegressionModel", "OneVsRestModel", "RandomForestClassificationModel"]
