@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from drylands.operators.drought import add_spi
 from drylands.operators.indices import with_aridity, with_month_encoding
-from drylands.operators.windows import lag_features, rolling_totals, trailing_means
+from drylands.operators.windows import by_station, lag_features, rolling_totals, trailing_means
 from drylands.sources.tables import CANONICAL_MEASURES
 
 # Inputs of the one-step forecast model, in vector order.
@@ -38,7 +38,7 @@ def build_features(panel: DataFrame) -> DataFrame:
     whole table is one shuffle of the panel; the row count is unchanged and
     a later row never changes an earlier row's lags or means.
     """
-    return (panel.transform(with_aridity)
+    return (by_station(panel).transform(with_aridity)
             .transform(with_month_encoding)
             .transform(lag_features)
             .transform(trailing_means)

@@ -19,6 +19,18 @@ TRAILING_SPECS = [("precip_roll3", "precip_sum", 3), ("precip_roll6", "precip_su
 TOTAL_WINDOWS = [3, 6, 12]
 
 
+def by_station(df: DataFrame) -> DataFrame:
+    """Hash-partition by station into ``spark.sql.shuffle.partitions`` parts.
+
+    Every later per-station window reuses this partitioning.  The explicit
+    count keeps adaptive execution from merging the partitions of a small
+    panel into one or two, which would leave the Python step of the drought
+    index to one or two tasks.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, "station")
+
+
 def station_order() -> Window:
     return Window.partitionBy("station").orderBy("year", "month")
 

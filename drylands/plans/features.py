@@ -209,7 +209,7 @@ def gamma_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spi(spark: SparkSession, data_dir: str) -> DataFrame:
     """SPI at 3, 6 and 12 months and last month's 3- and 6-month values."""
-    df = drought.add_spi(windows.rolling_totals(panel(spark, data_dir)))
+    df = drought.add_spi(windows.rolling_totals(windows.by_station(panel(spark, data_dir))))
     return df.select("station", "year", "month", "spi3", "spi6", "spi12", "spi3_lag1", "spi6_lag1")
 
 
