@@ -73,14 +73,14 @@ def quarantine(obs: DataFrame, stations: DataFrame) -> DataFrame:
     copies = rest.groupBy(*PANEL_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     version = F.struct(*[F.col(c) for c in VERSION_ORDER])
     winners = (copies.groupBy(*KEY).agg(F.max(version).alias("_win")))
-    judged = (copies.join(winners, KEY)
+    marked = (copies.join(winners, KEY)
               .withColumn("_is_win", version.eqNullSafe(F.col("_win"))))
     # Every extra copy of an identical row is a repeat; the remaining copy of
     # a losing version is superseded; that of the winner is accepted.
-    repeats = (judged.filter(F.col("copies") > 1)
+    repeats = (marked.filter(F.col("copies") > 1)
                .withColumn("n", F.col("copies") - 1)
                .withColumn("reason", F.lit("repeat")))
-    superseded = (judged.filter(~F.col("_is_win"))
+    superseded = (marked.filter(~F.col("_is_win"))
                   .withColumn("n", F.lit(1))
                   .withColumn("reason", F.lit("superseded")))
     expanded = replicate_rows(repeats.unionByName(superseded), "n").select(
