@@ -49,3 +49,8 @@ def join_spans(spans: Column) -> Column:
 
 def count_kind(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
+def broadcast_if_small(df: DataFrame, rows: int = 100_000) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``rows`` rows, else as it is, for a shuffled join."""
+    return F.broadcast(df) if df.count() <= rows else df

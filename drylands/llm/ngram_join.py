@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drylands.llm.common import materialise, read_table
+from drylands.llm.common import broadcast_if_small, materialise, read_table
 from drylands.llm.components import connected_components
 
 N = 5
@@ -304,3 +304,14 @@ def similarity_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
 def similarity_report(spark, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: n-gram set size and smallest linked document of each."""
     return similarity_groups(read_table(spark, data_dir, "documents"))
+
+
+def without_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that no smaller id is linked to, directly or through others, with their columns as they are.
+
+    Of rows repeated under one id all stay or go.  Rows without an id stay.
+    """
+    groups = similarity_groups(docs.select(key, text), key, text)
+    copies = groups.where(F.col(key) > F.col("component_id")).select(F.col(key).alias("copy")).distinct()
+    copies = broadcast_if_small(materialise(copies, "copies"), BROADCAST_IDS)
+    return docs.join(copies, F.col(key) == F.col("copy"), "left_anti")
