@@ -25,46 +25,54 @@ from drylands.llm.ngram_join import texts_of
 
 WINDOW = 1024
 TOKENIZER = "byte_bpe_50k.json"
-#: The tokenizer never joins what stands on both sides of a change from text to a space or line break.
-PART = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-#: Other white space can join a run of spaces, so such texts are tokenised whole.
-OTHER_SPACE = re.compile(r"[^\S \n]")
+#: How byte-level BPE splits text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Past the Cyrillic blocks, libraries may disagree on what is a letter.
+UNUSUAL = re.compile("[^\x00-\u052f]")
 
 
-class TokenCache(dict):
-    """Token ids (as bytes) of text parts seen before; most words of a text have been."""
+def byte_symbols() -> dict[str, int]:
+    """The characters that stand for bytes in byte-level vocabularies: printable Latin-1 for itself, others from U+0100 on."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    spare = iter(range(256, 512))
+    return {chr(b if b in plain else next(spare)): b for b in range(256)}
+
+
+class Encoder:
+    """Token ids as the tokenizer file defines them.
+
+    Ordinary texts take the faster of two libraries; texts with unusual
+    characters or special tokens take the one that the file is made for.
+    """
 
     def __init__(self, path: str):
+        import tiktoken
         from tokenizers import Tokenizer
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
+        self.special = re.compile("|".join(map(re.escape, special)) or "(?!)")
+        symbols = byte_symbols()
+        ranks = {bytes(symbols[c] for c in token): i for token, i in self.tokenizer.get_vocab().items() if token not in special}
+        self.fast = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
-    def ids(self, text: str) -> bytes:
+    def exact(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def __missing__(self, part: str) -> bytes:
-        found = self.ids(part)
-        if len(part) <= 64:
-            if len(self) >= 400_000:
-                self.clear()
-            self[part] = found
-        return found
-
     def encode(self, text: str) -> bytes:
-        if OTHER_SPACE.search(text):
-            return self.ids(text)
-        return b"".join(map(self.__getitem__, PART.findall(text)))
+        if UNUSUAL.search(text) or self.special.search(text):
+            return self.exact(text)
+        return self.fast.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False).tobytes()
 
 
 def cut(docs: DataFrame, path: str, window: int, end_id: int, keep_ids: bool) -> DataFrame:
     """Full windows and the remainder of every document, as rows (id, start, length, crc, tokens[, ids])."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, end = TokenCache(path), np.array([end_id], "<u4").tobytes()
+        encoder, end = Encoder(path), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 rows = []
                 for key, text in texts_of(batch.slice(at, 512)):
-                    ids = cache.encode(text or "") + end
+                    ids = encoder.encode(text or "") + end
                     for start in range(0, len(ids), 4 * window):
                         part = ids[start:start + 4 * window]
                         rows.append((key, start // 4, len(part) // 4, zlib.crc32(part), len(ids) // 4,
