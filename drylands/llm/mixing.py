@@ -71,9 +71,10 @@ def draw(sources: DataFrame, block: int = BLOCK, shard_slots: int = SHARD_SLOTS,
         (F.pmod(F.xxhash64(F.lit(seed), F.col("shard"), n), F.lit(1 << 40)) / F.lit(float(1 << 40)) * F.col("all_rest"))
         .between(F.col("low"), F.col("high"))) & (n <= F.round("all_rest")))
     shards = shards.withColumn("drawn", (F.floor("mean") + F.size(hits)).cast("long"))
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a given number is not merged: slots are many, rows few
     before = Window.partitionBy("source_no").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     slots = (shards.withColumn("first", F.coalesce(F.sum("drawn").over(before), F.lit(0))).where("drawn > 0")
-             .select("shard", "source_no", "blocks",
+             .repartition(tasks, "shard", "source_no").select("shard", "source_no", "blocks",
                      F.explode(F.sequence(F.col("first"), F.col("first") + F.col("drawn") - 1)).alias("slot")))
     # Rounding may draw a few slots more than a source has room for; they stay empty.
     return slots.withColumn("turn", F.floor(F.col("slot") / F.col("blocks"))).where(f"turn < {int(MOST)}").select(
@@ -104,7 +105,8 @@ def taken_parts(placed: DataFrame, mix: DataFrame, block: int = BLOCK) -> DataFr
     """Joins rows and drawn blocks by number: (source_no, first, turn, low, high), words [low, high) of the row."""
     spread = placed.where("size > 0").select("source_no", "first", "size", F.explode(F.sequence(
         F.floor(F.col("first") / block), F.floor((F.col("first") + F.col("size") - 1) / block))).alias("block_no"))
-    return spread.join(mix.select("source_no", "block_no", "turn"), ["source_no", "block_no"]).select(
+    # The planner takes the mix for as small as the list of sources it is drawn from; both sides are large.
+    return spread.join(mix.select("source_no", "block_no", "turn").hint("merge"), ["source_no", "block_no"]).select(
         "source_no", "first", "turn",
         F.greatest(F.lit(0), F.col("block_no") * block - F.col("first")).alias("low"),
         F.least(F.col("size"), (F.col("block_no") + 1) * block - F.col("first")).alias("high"))
