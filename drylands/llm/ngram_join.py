@@ -31,7 +31,7 @@ N = 5
 #: Linked means 100 * |A and B| >= PERCENT * |A or B|.
 PERCENT = 80
 #: Counters of the shared frequency sketch, and how many travel in one row.
-SLOTS, CHUNK = 1 << 18, 1 << 14
+SLOTS, CHUNK = 1 << 20, 1 << 14
 #: Ids up to this many are broadcast to find their documents (8 bytes each); more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -99,7 +99,7 @@ def summarise(docs: DataFrame, n: int) -> DataFrame:
 
 
 def frequencies(summary: DataFrame) -> np.ndarray:
-    """The sketch summed over all tasks: 2 MB, whatever the size of the corpus."""
+    """The sketch summed over all tasks: 8 MB, whatever the size of the corpus."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
@@ -138,11 +138,11 @@ def subset_boundary(sizes: dict[int, int], shared: float, percent: int, longest:
     return min(range(3, longest), key=cost)
 
 
-def postings(docs: DataFrame, heavy: np.ndarray, boundary: int, n: int, percent: int) -> DataFrame:
+def postings(docs: DataFrame, sketch: np.ndarray, common: float, boundary: int, n: int, percent: int) -> DataFrame:
     """One row (id, size, rare, entries) per document: the lists (key, pos) it enters.
 
-    ``heavy`` holds the frequency of the sketch's slots, zero where it is
-    usual; ``rare`` counts the document's n-grams in such slots.  ``pos`` is
+    N-grams are ordered by the frequency of their slot in the sketch; ``rare``
+    counts the document's n-grams in slots that are not ``common``.  ``pos`` is
     how many of the document's n-grams a partner surely lacks if this is the
     first list that both are in.
     """
@@ -157,8 +157,8 @@ def postings(docs: DataFrame, heavy: np.ndarray, boundary: int, n: int, percent:
                 size = len(s)
                 start = size - least_overlap(size, percent) + 1
                 slots = (s % np.uint64(SLOTS)).astype(np.int64)
-                rare.append(size - np.count_nonzero(heavy[slots]))
-                s = s[np.lexsort((s, heavy[slots]))[:start + 1]]
+                rare.append(np.count_nonzero(sketch[slots] <= common))
+                s = s[np.lexsort((s, sketch[slots]))[:start + 1]]
                 own, pos = ([s[:start]], [np.arange(start)]) if size >= both else ([], [])
                 if size <= boundary and len(s) > 1:
                     pairs = np.array(list(combinations(range(len(s)), 2)))
@@ -220,32 +220,53 @@ def may_link(a: str, b: str, percent: int) -> str:
     return (f"(100 + {percent}) * least({a}size - {a}pos, {b}size - {b}pos) >= {percent} * ({a}size + {b}size)")
 
 
+def profile(grams: np.ndarray) -> bytes:
+    """How many n-grams fall in each of 256 classes; nothing if a class has too many for a byte."""
+    counts = np.bincount((grams >> np.uint64(56)).astype(np.int64), minlength=256)
+    return counts.astype(np.uint8).tobytes() if counts.max(initial=0) < 256 else b""
+
+
 def linked(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole n-gram sets reach the threshold."""
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                rows = [(key, shingle_set(text, hashes, n).tobytes()) for key, text in texts_of(batch.slice(at, 512))]
-                yield pa.record_batch([pa.array([r[0] for r in rows], pa.int64()),
-                                       pa.array([r[1] for r in rows], pa.binary())], ["id", "grams"])
+    """The pairs (a, b) whose whole n-gram sets reach the threshold.
 
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = np.zeros(batch.num_rows, bool)
-            for i, (a, b) in enumerate(zip(batch.column(2), batch.column(3), strict=True)):
-                x, y = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-                both = len(x) + len(y) - len(np.union1d(x, y))
-                keep[i] = 100 * both >= percent * (len(x) + len(y) - both)
-            yield pa.record_batch(batch.columns[:2], ["a", "b"]).filter(pa.array(keep))
-
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    grams = materialise(docs.join(ids, "id", "left_semi").mapInArrow(sets, "id long, grams binary"), "grams")
-    return (pairs.join(grams.select(F.col("id").alias("a"), F.col("grams").alias("grams_a")), "a")
-            .join(grams.select(F.col("id").alias("b"), F.col("grams").alias("grams_b")), "b")
-            .select("a", "b", "grams_a", "grams_b").mapInArrow(check, "a long, b long"))
+    Two sets share at most the smaller count of each class of their profiles.
+    Only pairs that pass this bound have their sets compared.
+    """
+    def enough(both: int, x: int, y: int) -> bool:
+        return 100 * both >= percent * (x + y - both)
+
+    def check(compare) -> callable:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keep = [compare(a.as_buffer(), b.as_buffer()) for a, b in zip(batch.column(2), batch.column(3), strict=True)]
+                yield pa.record_batch(batch.columns[:2], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        return run
+
+    def may(a: pa.Buffer, b: pa.Buffer) -> bool:
+        x, y = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
+        return not len(x) or not len(y) or enough(int(np.minimum(x, y).sum()), int(x.sum()), int(y.sum()))
+
+    def do(a: pa.Buffer, b: pa.Buffer) -> bool:
+        x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+        return enough(len(x) + len(y) - len(np.union1d(x, y)), len(x), len(y))
+
+    def kept(pairs: DataFrame, describe, compare) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            hashes = WordHashes()
+            for batch in batches:
+                for at in range(0, batch.num_rows, 512):
+                    rows = [(key, describe(shingle_set(text, hashes, n))) for key, text in texts_of(batch.slice(at, 512))]
+                    yield pa.record_batch([pa.array([r[0] for r in rows], pa.int64()),
+                                           pa.array([r[1] for r in rows], pa.binary())], ["id", "about"])
+
+        ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+        found = materialise(docs.join(broadcast_if_small(ids, BROADCAST_IDS), "id", "left_semi").mapInArrow(
+            run, "id long, about binary"), "described")
+        sides = [found.select(F.col("id").alias(k), F.col("about").alias(f"of_{k}")) for k in ("a", "b")]
+        return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "of_a", "of_b").mapInArrow(
+            check(compare), "a long, b long")
+
+    return kept(materialise(kept(pairs, profile, may), "likely"), np.ndarray.tobytes, do)
 
 
 def similarity_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = N,
@@ -266,12 +287,13 @@ def similarity_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
     sets = ["size", "sig_a", "sig_b"]
     distinct = rows.where("size > 0 and id is not null").groupBy(*sets).agg(F.min("id").alias("node"))
 
-    usual = np.median(sketch)
-    heavy = np.where(sketch > 1.5 * usual + 8, sketch, 0)
+    common = 1.5 * float(np.median(sketch)) + 8
     small = {r["size"]: r["count"] for r in distinct.where("size <= 250").groupBy("size").count().collect()}
-    boundary = subset_boundary(small, float(heavy.sum() / max(1, sketch.sum())), percent)
-    entries = (postings(docs, heavy, boundary, n, percent)
-               .join(distinct.select(F.col("node").alias("id")).distinct(), "id", "left_semi")
+    boundary = subset_boundary(small, float(sketch[sketch > common].sum() / max(1, sketch.sum())), percent)
+    copies = rows.join(distinct, sets).where("id <> node").select("id").distinct().join(
+        distinct.select(F.col("node").alias("id")), "id", "left_anti")
+    entries = (postings(docs.join(broadcast_if_small(materialise(copies, "copies"), BROADCAST_IDS), "id", "left_anti"),
+                        sketch.astype(np.int32), common, boundary, n, percent)
                .select("id", "size", "rare", F.inline("entries")))
     lists = materialise(shared_lists(entries), "lists")
 
@@ -281,7 +303,7 @@ def similarity_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
     links = materialise(linked(starred, docs, n, percent), "linked")
     groups = connected_components(links)
 
-    placed = lists.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
+    placed = lists.join(broadcast_if_small(groups.withColumnRenamed("node", "id"), BROADCAST_IDS), "id", "left").select(
         "key", "id", "size", "pos", F.coalesce("component", "id").alias("group"))
     torn = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     placed = materialise(placed.join(torn.select("key"), "key", "left_semi"), "placed")
