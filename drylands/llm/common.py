@@ -29,6 +29,15 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """``texts``, with the session set to hand Python 1,000 rows at a time.
+
+    The usual 10,000 rows take too much of a worker's memory when they are whole documents.
+    """
+    texts.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return texts
+
+
 def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     """About ``rows`` rows, the same ones on every run: those whose key hashes lowest.
 

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drylands.llm.common import broadcast_if_small, materialise, read_table
+from drylands.llm.common import broadcast_if_small, in_small_batches, materialise, read_table
 from drylands.llm.components import connected_components
 
 N = 5
@@ -41,7 +41,7 @@ class WordHashes(dict):
     """64-bit hashes of words, remembered until there are too many."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 400_000:
+        if len(self) > 200_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
@@ -280,7 +280,7 @@ def similarity_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
     columns are not read, whatever their names.  N-grams are compared by
     64-bit hashes.
     """
-    docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    docs = in_small_batches(docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")))
     summary = materialise(summarise(docs, n), "summary")
     sketch = frequencies(summary)
     rows = summary.where("chunk is null").drop("chunk", "counts")

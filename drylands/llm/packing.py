@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from drylands.llm.common import materialise, read_table
+from drylands.llm.common import in_small_batches, materialise, read_table
 from drylands.llm.ngram_join import texts_of
 
 WINDOW = 1024
@@ -82,7 +82,7 @@ def cut(docs: DataFrame, path: str, window: int, end_id: int, keep_ids: bool) ->
     names, types = ["id", "start", "length", "crc", "tokens"], [pa.int64()] * 5
     if keep_ids:
         names, types = [*names, "ids"], [*types, pa.binary()]
-    return docs.mapInArrow(run, "id long, start long, length long, crc long, tokens long" + ", ids binary" * keep_ids)
+    return in_small_batches(docs).mapInArrow(run, "id long, start long, length long, crc long, tokens long" + ", ids binary" * keep_ids)
 
 
 def nonnegative_least_squares(a: np.ndarray, b: np.ndarray, steps: int = 400) -> np.ndarray:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from drylands.llm import tagger
-from drylands.llm.common import bounded_sample, count_kind, join_spans, read_table
+from drylands.llm.common import bounded_sample, count_kind, in_small_batches, join_spans, read_table
 from drylands.llm.secrets import SPANS
 
 KINDS = ("email", "ip", "card", "phone")
@@ -216,7 +216,7 @@ def scan_personal_data(docs: DataFrame, model: tagger.Tagger, key: str = "doc_id
                                 "added": [as_rows(e) for _, e in spans]})
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return rows.mapInPandas(scan, T.StructType([
+    return in_small_batches(rows).mapInPandas(scan, T.StructType([
         T.StructField("key", rows.schema["key"].dataType), T.StructField("found", SPANS),
         T.StructField("added", SPANS)])).withColumnRenamed("key", key)
 

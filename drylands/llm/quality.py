@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from drylands.llm.common import bounded_sample, broadcast_if_small, materialise, read_table
+from drylands.llm.common import bounded_sample, broadcast_if_small, in_small_batches, materialise, read_table
 
 #: Labelled documents that the classifier is fitted on at most, about.
 SAMPLE = 20_000
@@ -74,7 +74,7 @@ def train_on(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str
     """Fit on about ``sample`` labelled documents; ``labels`` has the key and ``quality``, 1 or 0."""
     described = F.pandas_udf(lambda t: t.map(features), "array<double>")
     labels = bounded_sample(labels.where("quality is not null").select(key, "quality"), key, sample)
-    rows = docs.select(key, text).join(broadcast_if_small(labels), key).select(described(text).alias("x"), "quality").collect()
+    rows = in_small_batches(docs).select(key, text).join(broadcast_if_small(labels), key).select(described(text).alias("x"), "quality").collect()
     return fit(np.array([r.x for r in rows]).reshape(-1, 10), np.array([r.quality for r in rows], float))
 
 
@@ -126,7 +126,7 @@ def judge_quality(docs: DataFrame, model: Classifier, key: str = "doc_id", text:
     paths are sites of their own.  Repeated rows are judged alike; an empty
     table gives an empty one.  Other columns are not read, whatever their names.
     """
-    judged = materialise(docs.select(F.col(key).alias("id"), F.col(host).alias("host"), F.col(path).alias("path"),
+    judged = materialise(in_small_batches(docs).select(F.col(key).alias("id"), F.col(host).alias("host"), F.col(path).alias("path"),
                                      evidence(F.col(text), model).alias("p")), "judged")
     sites = broadcast_if_small(materialise(site_levels(judged), "sites")).withColumnsRenamed({"host": "h", "path": "q"})
     return judged.join(sites, F.col("host").eqNullSafe(F.col("h")) & F.col("path").eqNullSafe(F.col("q"))).select(
@@ -137,7 +137,7 @@ def judge_quality(docs: DataFrame, model: Classifier, key: str = "doc_id", text:
 def good_documents(docs: DataFrame, model: Classifier, text: str = "text", host: str = "source",
                    path: str = "lang") -> DataFrame:
     """The rows of ``docs`` that are kept, with their columns as they are."""
-    rows = docs.select(F.struct(*docs.columns).alias("row")).select(
+    rows = in_small_batches(docs).select(F.struct(*docs.columns).alias("row")).select(
         "row", F.col("row")[host].alias("host"), F.col("row")[path].alias("path"),
         evidence(F.col("row")[text], model).alias("p"))
     sites = broadcast_if_small(materialise(site_levels(rows.drop("row")), "sites")).withColumnsRenamed(

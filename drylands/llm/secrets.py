@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from drylands.llm.common import WORD, bounded_sample, count_kind, join_spans, read_table
+from drylands.llm.common import WORD, bounded_sample, count_kind, in_small_batches, join_spans, read_table
 
 BASE_KINDS = ("assign", "access", "hex")
 
@@ -153,7 +153,7 @@ def scan_secrets(docs: DataFrame, model: RandomStringModel, key: str = "doc_id",
                 [{"kind": k, "start": a, "end": b} for k, a, b in find_secrets(t, model)] for t in batch["text"]]})
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return rows.mapInPandas(scan, T.StructType([T.StructField("key", rows.schema["key"].dataType),
+    return in_small_batches(rows).mapInPandas(scan, T.StructType([T.StructField("key", rows.schema["key"].dataType),
                                                 T.StructField("spans", SPANS)])).withColumnRenamed("key", key)
 
 
@@ -176,7 +176,7 @@ def redact_secrets(docs: DataFrame, model: RandomStringModel, text: str = "text"
     def masked(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: redact(t, model), na_action="ignore")
 
-    return docs.withColumn(text, masked(F.col(text)))
+    return in_small_batches(docs).withColumn(text, masked(F.col(text)))
 
 
 def secret_report(spark, data_dir: str) -> DataFrame:
