@@ -10,8 +10,9 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drylands.llm.common import broadcast_if_small, materialise
@@ -19,24 +20,24 @@ from drylands.llm.common import broadcast_if_small, materialise
 #: Usual notices by SPDX name.
 NOTICES = (
     ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files, to deal in the Software without restriction"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "You may not use this file except in compliance with the Apache License, Version 2.0"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License, either version 3 of the License, or any later version"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met"),
+    ("GPL-3.0", "GNU General Public License, either version 3 of the License, or any later version"),
+    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("proprietary", "All rights reserved."),
 )
+#: Words of these notices that ordinary texts are full of.
+COMMON = frozenset("a all and any are be by can either for free in is it may not of or person that the this to under use "
+                   "version with without work you".split())
 TOKEN = r"[a-z0-9](?:[a-z0-9.+-]*[a-z0-9])?"
 LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice)[^/]*$"
-THRESHOLD = 0.75
+THRESHOLD = 0.8
 
 
 def weights(notices=NOTICES) -> tuple[dict[str, float], list[dict[str, float]], float]:
@@ -55,12 +56,12 @@ def anchors(vectors: list[dict[str, float]], threshold: float) -> list[str]:
     """Words of which any line that reaches the threshold contains one.
 
     What a line shares with a notice besides its anchors has a cosine below the
-    threshold.  Short words are left out first, as other languages use them too.
+    threshold.  Common and short words are left out first.
     """
     out = set()
     for vector in vectors:
         spare = threshold ** 2 * 0.999
-        for word in sorted(vector, key=lambda w: (len(w), w)):
+        for word in sorted(vector, key=lambda w: (w not in COMMON, len(w), w)):
             spare -= vector[word] ** 2
             if spare <= 0:
                 out.add(word)
@@ -72,10 +73,11 @@ def own_notices(spark: SparkSession, files: DataFrame, threshold: float) -> Data
     idf, vectors, unknown = weights()
     words = spark.createDataFrame([(w, f, [v.get(w, 0.0) for v in vectors]) for w, f in idf.items()],
                                   "word string, idf double, notices array<double>")
-    has_anchor = lambda c: F.lower(c).rlike("|".join(re.escape(a) for a in anchors(vectors, threshold)))
+    has_anchor = lambda c: reduce(Column.__or__, [F.contains(c, F.lit(a)) for a in anchors(vectors, threshold)])
+    files = files.select("path", F.lower("text").alias("text"))
     lines = files.where(has_anchor(F.col("text"))).select("path", F.posexplode(F.split("text", r"\R")).alias("line", "text"))
     terms = (lines.where(has_anchor(F.col("text")))
-             .select("path", "line", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(TOKEN), F.lit(0))).alias("word"))
+             .select("path", "line", F.explode(F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0))).alias("word"))
              .groupBy("path", "line", "word").count().join(F.broadcast(words), "word", "left"))
     weight = F.col("count") * F.coalesce("idf", F.lit(unknown))
     similar = terms.groupBy("path", "line").agg(

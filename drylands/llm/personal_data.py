@@ -224,11 +224,8 @@ def scan_personal_data(docs: DataFrame, model: tagger.Tagger, key: str = "doc_id
 def personal_data_report(spark, data_dir: str) -> DataFrame:
     """Personal data in every document: counts by pattern, a digest of the pattern spans, and all spans."""
     docs = read_table(spark, data_dir, "documents")
-    every = F.flatten(F.array(*[F.filter(c, lambda s, k=k: s["kind"] == k) for k in KINDS for c in ("found", "added")]))
-    ordered = F.array_sort(every, lambda a, b: (
-        F.when(F.array_position(F.array(*map(F.lit, KINDS)), a["kind"]) != F.array_position(
-            F.array(*map(F.lit, KINDS)), b["kind"]), F.array_position(F.array(*map(F.lit, KINDS)), a["kind"])
-            - F.array_position(F.array(*map(F.lit, KINDS)), b["kind"])).otherwise(a["start"] - b["start"])).cast("int"))
+    of = lambda kind: F.filter(F.concat("found", "added"), lambda s: s["kind"] == kind)
+    ordered = F.flatten(F.array(*[F.array_sort(of(k)) for k in KINDS]))
     return scan_personal_data(docs, train_on(docs)).select(
         "doc_id", *[count_kind(F.col("found"), k).alias(f"n_{k}") for k in KINDS],
         F.sha2(join_spans(F.col("found")), 256).alias("base_sha256"), join_spans(ordered).alias("spans"),
