@@ -228,8 +228,8 @@ def quantiles_at_levels(values: DataFrame, value: str, levels: DataFrame, key: s
     ranked = ordered_index(values.select(value), [value], "_rank")
     target = (levels.crossJoin(F.broadcast(n))
               .withColumn("_p", F.col("level") * (F.col("n") - 1))
-              .withColumn("_lo", F.floor("_p").cast("int"))
-              .withColumn("_hi", F.ceil("_p").cast("int")))
+              .withColumn("_lo", F.floor("_p").cast("long"))
+              .withColumn("_hi", F.ceil("_p").cast("long")))
     lo = ranked.select(F.col("_rank").alias("_lo"), F.col(value).alias("_vlo"))
     hi = ranked.select(F.col("_rank").alias("_hi"), F.col(value).alias("_vhi"))
     return (target.join(lo, "_lo", "left").join(hi, "_hi", "left")

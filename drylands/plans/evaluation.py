@@ -305,9 +305,7 @@ HEALTH_F1 = 0.85
 def health_table(board: DataFrame) -> DataFrame:
     """Quality gates for the two regressors and the chosen classifier."""
     spark = board.sparkSession
-    chosen = (choose_classifier(board).select("model")
-              .unionByName(spark.createDataFrame([("zone_forest",)], "model string"))
-              .agg(F.first("model").alias("model")))
+    chosen = choose_classifier(board).agg(F.coalesce(F.max("model"), F.lit("zone_forest")).alias("model"))
     models = spark.createDataFrame([("forest",), ("boosted",)], "model string").unionByName(chosen)
     gated = models.join(board, "model", "left")
     passed = F.coalesce(

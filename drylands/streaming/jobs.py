@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,7 +65,9 @@ def stream_reader(spark: SparkSession, source: str, schema, max_files: int | Non
 def read_changes(spark: SparkSession, root: str, schema) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(root)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
