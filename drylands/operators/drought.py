@@ -50,6 +50,14 @@ def fit_gamma_arrays(n_pos, sum_x, sum_ln, min_x, max_x):
     return shape, scale
 
 
+def fit_distinct(*stats):
+    """``fit_gamma_arrays`` solved once for each distinct set of statistics: a batch
+    holds many months of few stations."""
+    distinct, at = np.unique(np.column_stack([np.asarray(s, dtype=float) for s in stats]), axis=0, return_inverse=True)
+    shape, scale = fit_gamma_arrays(*distinct.T)
+    return shape[at], scale[at]
+
+
 @pandas_udf(T.StructType([T.StructField("shape", T.DoubleType()),
                           T.StructField("scale", T.DoubleType())]))
 def gamma_params(n_pos: pd.Series, sum_x: pd.Series, sum_ln: pd.Series,
@@ -64,7 +72,7 @@ def spi_arrays(total, n_totals, window, n_zero, n_pos, sum_x, sum_ln, min_x, max
     """SPI of totals given their station's fit statistics (NaN where undefined)."""
     t = np.asarray(total, dtype=float)
     nt = np.asarray(n_totals, dtype=float)
-    shape, scale = fit_gamma_arrays(n_pos, sum_x, sum_ln, min_x, max_x)
+    shape, scale = fit_distinct(n_pos, sum_x, sum_ln, min_x, max_x)
     ok = ~np.isnan(t) & (nt >= float(window) + 1) & ~np.isnan(shape)
     out = np.full(t.shape, np.nan)
     if np.any(ok):
@@ -106,14 +114,15 @@ def _fit_stats(total: Column) -> dict[str, Column]:
     }
 
 
-def add_spi(df: DataFrame, windows: list[int] = TOTAL_WINDOWS) -> DataFrame:
+def add_spi(df: DataFrame, windows: list[int] = TOTAL_WINDOWS, fit_rows: Column | None = None) -> DataFrame:
     """Add ``spi<n>`` from ``precip_total<n>`` plus ``spi3_lag1`` and ``spi6_lag1``.
 
     All calendar months of a station are pooled in one fit per window.  The
     fit statistics are station-window aggregates and the previous row's
     total is a lag, so everything the Python step needs is computed on the
     station partitioning first and the five SPI columns come out of one
-    Arrow pass, with no shuffle after it.
+    Arrow pass, with no shuffle after it.  ``fit_rows`` limits the fits, not
+    the index, to the rows where it holds.
     """
     if list(windows) != TOTAL_WINDOWS:
         raise ValueError("SPI is defined for windows 3, 6 and 12")
@@ -124,7 +133,8 @@ def add_spi(df: DataFrame, windows: list[int] = TOTAL_WINDOWS) -> DataFrame:
         total = F.col(f"precip_total{n}")
         fields.append(total.alias(f"t_{n}"))
         fields.append(F.lag(total, 1).over(w).alias(f"p_{n}"))
-        fields += [v.over(by_station).alias(f"{k}_{n}") for k, v in _fit_stats(total).items()]
+        fields += [v.over(by_station).alias(f"{k}_{n}")
+                   for k, v in _fit_stats(total if fit_rows is None else F.when(fit_rows, total)).items()]
     spi = spi_all(F.struct(*fields))
     return df.withColumn("_spi", spi).select(
         *df.columns, *[F.nanvl(F.col(f"_spi.{c}"), F.lit(None).cast("double")).alias(c)

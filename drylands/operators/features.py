@@ -31,19 +31,20 @@ TRAIN_END = dt.date(2021, 12, 31)
 VAL_END = dt.date(2022, 12, 31)
 
 
-def build_features(panel: DataFrame) -> DataFrame:
+def build_features(panel: DataFrame, fit_rows: F.Column | None = None) -> DataFrame:
     """Aridity, seasonality, lags, past-only means and SPI for every panel row.
 
     Every window is partitioned by station and ordered by month, so the
     whole table is one shuffle of the panel; the row count is unchanged and
-    a later row never changes an earlier row's lags or means.
+    a later row never changes an earlier row's lags or means.  The drought
+    index learns its distribution from ``fit_rows``, or from all rows.
     """
     return (by_station(panel).transform(with_aridity)
             .transform(with_month_encoding)
             .transform(lag_features)
             .transform(trailing_means)
             .transform(rolling_totals)
-            .transform(add_spi)
+            .transform(lambda d: add_spi(d, fit_rows=fit_rows))
             .select(*FEATURE_COLUMNS))
 
 
@@ -79,6 +80,11 @@ def feature_matrix(features: DataFrame) -> DataFrame:
         F.col("de_martonne").alias("label"), F.col("aridity_zone").alias("zone"))
 
 
+def month_until(last: dt.date) -> F.Column:
+    """True for rows whose month begins on or before ``last``."""
+    return F.make_date(F.col("year"), F.col("month"), F.lit(1)) <= F.lit(last)
+
+
 def split_column(train_end: dt.date = TRAIN_END, val_end: dt.date = VAL_END) -> F.Column:
     date = F.make_date(F.col("year"), F.col("month"), F.lit(1))
     return (F.when(date <= F.lit(train_end), F.lit("train"))

@@ -7,12 +7,10 @@ MLlib pass re-reads stored rows instead of recomputing the feature windows.
 from __future__ import annotations
 
 
-from pyspark.ml.classification import (GBTClassifier, OneVsRest,
-                                       RandomForestClassificationModel, RandomForestClassifier)
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Forest regressor settings: trees, depth, rows per leaf, seed.
@@ -25,6 +23,7 @@ MAX_BINS = 32
 MAX_MEMORY_MB = 1024
 # Boosted regressor settings.
 BOOST_MAX_ROUNDS = 600
+FIRST_ROUNDS = 100
 BOOST_DEPTH = 5
 BOOST_RATE = 0.05
 BOOST_SAMPLING = 0.85
@@ -68,43 +67,28 @@ def fit_boosted_regressor(train: DataFrame, validation: DataFrame | None,
                           patience: int = BOOST_PATIENCE, seed: int = SEED) -> tuple[GBTRegressionModel, int]:
     """Squared-error boosting with early stopping on validation RMSE.
 
-    The full run is scored round by round on the validation rows and the
-    number of rounds to keep is returned with the model; predictions use
-    only those first rounds.  (Refitting with fewer rounds would not
-    reproduce them: the row subsamples of all rounds are drawn together.)
-    MLlib has no L1/L2 leaf penalty and samples features per node rather
-    than per tree.
+    Each run is scored round by round on the validation rows and the number of
+    rounds to keep is returned with the model; predictions use only those first
+    rounds.  A first run is short, and twice as long a run follows only while
+    the last one ended before patience ran out.  MLlib has no L1/L2 leaf penalty
+    and samples features per node rather than per tree.
     """
-    model = GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_rounds, maxDepth=depth,
-                         stepSize=rate, subsamplingRate=sampling, featureSubsetStrategy=str(sampling),
-                         seed=seed, maxBins=MAX_BINS, maxMemoryInMB=MAX_MEMORY_MB,
-                         lossType="squared").fit(train)
-    if validation is None or validation.isEmpty():
-        return model, model.getNumTrees
-    losses = model.evaluateEachIteration(validation, "squared")
-    return model, best_round(list(losses), patience)
-
-
-def predict(model, rows: DataFrame) -> DataFrame:
-    return model.transform(rows)
+    rounds = max_rounds if validation is None or validation.isEmpty() else min(FIRST_ROUNDS, max_rounds)
+    while True:
+        model = GBTRegressor(featuresCol="features", labelCol="label", maxIter=rounds, maxDepth=depth,
+                             stepSize=rate, subsamplingRate=sampling, featureSubsetStrategy=str(sampling),
+                             seed=seed, maxBins=MAX_BINS, maxMemoryInMB=MAX_MEMORY_MB,
+                             lossType="squared").fit(train)
+        if validation is None or validation.isEmpty():
+            return model, model.getNumTrees
+        kept = best_round(list(model.evaluateEachIteration(validation, "squared")), patience)
+        if rounds == max_rounds or kept + patience <= rounds:
+            return model, kept
+        rounds = min(2 * rounds, max_rounds)
 
 
 # ------------------------------------------------------------ zone models
 
-def zone_inputs(rows: DataFrame, stations: list[str] | None = None):
-    """Pipeline stages turning (nowcast array, station) into the classifier vector.
-
-    Stations are one-hot encoded over the full vocabulary, every station
-    kept, in code order; zones are indexed alphabetically.
-    """
-    station_index = StringIndexer(inputCol="station", outputCol="station_idx",
-                                  stringOrderType="alphabetAsc", handleInvalid="keep")
-    onehot = OneHotEncoder(inputCols=["station_idx"], outputCols=["station_vec"], dropLast=False)
-    assemble = VectorAssembler(inputCols=["nowcast_vec", "station_vec"], outputCol="features")
-    zone_index = StringIndexer(inputCol="zone", outputCol="label", stringOrderType="alphabetAsc")
-    return station_index, onehot, assemble, zone_index
-
-
 def fit_zone_forest(train: DataFrame, weight_col: str | None = "weight",
                     num_trees: int = ZONE_FOREST_TREES, depth: int = ZONE_FOREST_DEPTH,
                     seed: int = SEED) -> RandomForestClassificationModel:
@@ -115,36 +99,12 @@ def fit_zone_forest(train: DataFrame, weight_col: str | None = "weight",
     return rf.fit(train)
 
 
-def fit_zone_boosted(train: DataFrame, rounds: int = ZONE_BOOST_ROUNDS, depth: int = ZONE_BOOST_DEPTH,
-                     rate: float = BOOST_RATE, sampling: float = BOOST_SAMPLING, seed: int = SEED,
-                     parallelism: int = 5):
-    """One boosted model per zone against the rest, trained in parallel.
-
-    MLlib's boosting is binary; the per-class margins are turned into
-    probabilities below.
-    """
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=rounds, maxDepth=depth,
-                        stepSize=rate, subsamplingRate=sampling, featureSubsetStrategy=str(sampling),
-                        seed=seed, maxBins=MAX_BINS)
-    return OneVsRest(classifier=gbt, featuresCol="features", labelCol="label",
-                     parallelism=parallelism).fit(train)
-
-
-def zone_probabilities(scored: DataFrame, labels: list[str], kind: str) -> DataFrame:
+def zone_probabilities(scored: DataFrame, labels: list[str], probs: Column) -> DataFrame:
     """Add ``predicted_zone`` and ``probabilities`` sorted by probability, then name.
 
-    A forest gives class probabilities directly.  For one-vs-rest boosting
-    the margin m_k of each class is mapped to 1 / (1 + exp(-2 m_k)) and the
-    values are normalised to sum to one.
+    ``probs`` is an array with one probability per label.
     """
     names = F.array(*[F.lit(z) for z in labels])
-    if kind == "forest":
-        probs = vector_to_array(F.col("probability"))
-    else:
-        raw = vector_to_array(F.col("rawPrediction"))
-        sig = F.transform(raw, lambda m: F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * m)))
-        total = F.aggregate(sig, F.lit(0.0), lambda acc, v: acc + v)
-        probs = F.transform(sig, lambda v: v / total)
     pairs = F.arrays_zip(names.alias("zone"), probs.alias("probability"))
     ordered = F.array_sort(pairs, lambda a, b: F.when(a["probability"] > b["probability"], -1)
                            .when(a["probability"] < b["probability"], 1)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -218,6 +219,14 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_and_read(spark, feature_table(spark, data_dir), "features")
 
 
+def leak_free_features(spark: SparkSession, data_dir: str, fit_until: dt.date = feat.TRAIN_END) -> DataFrame:
+    """The feature table of the cleaned readings, with every fitted statistic (fill
+    medians and drought-index fits) learned only from months up to ``fit_until``."""
+    fit_rows = feat.month_until(fit_until)
+    filled = cleaning.clip_bounds(cleaning.impute_climatology(panel(spark, data_dir), fit_rows=fit_rows))
+    return _write_and_read(spark, feat.build_features(filled, fit_rows), "leak_free_features")
+
+
 def complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.complete_rows(feature_table(spark, data_dir))
 

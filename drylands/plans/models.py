@@ -77,7 +77,8 @@ def _served(spark: SparkSession, path: str, model) -> ServedForest:
     return ServedForest(model, ens, path)
 
 
-def served_forest(spark: SparkSession, data_dir: str, num_trees: int | None = None) -> ServedForest:
+def served_forest(spark: SparkSession, data_dir: str, num_trees: int | None = None,
+                  frame: DataFrame | None = None) -> ServedForest:
     """The stored forest for this input, fitted and stored first if absent."""
     num_trees = num_trees or forest_trees(spark)
     path = model_store.store_path(spark, "forest", data_dir, num_trees)
@@ -86,7 +87,7 @@ def served_forest(spark: SparkSession, data_dir: str, num_trees: int | None = No
         if features != FORECAST_FEATURES:
             raise ValueError("stored forest was fitted on other features")
         return _served(spark, path, model)
-    return fit_forest(spark, data_dir, num_trees)
+    return fit_forest(spark, data_dir, num_trees, frame)
 
 
 def forest_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,9 +236,9 @@ def boosted_predict(rows: DataFrame, ens: trees.Ensemble, rounds: int) -> DataFr
     return rows.select("station", "year", "month", "forecast", "label").mapInPandas(run, BOOST_SCHEMA)
 
 
-def boosted_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_regressor(spark: SparkSession, data_dir: str, frame: DataFrame | None = None) -> DataFrame:
     """Boosted regressor with patience early stopping; test predictions and kept rounds."""
-    frame = training_frame(spark, data_dir)
+    frame = frame if frame is not None else training_frame(spark, data_dir)
     model, rounds = mdl.fit_boosted_regressor(
         _part(frame, "train"), _part(frame, "validation"),
         max_rounds=setting(spark, "boosted.max_rounds", mdl.BOOST_MAX_ROUNDS))
