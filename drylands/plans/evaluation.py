@@ -297,6 +297,8 @@ def best_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return choose_classifier(leaderboard_table(scored_outputs(spark, data_dir)))
 
 
+# Baselines that predict the index itself.
+STATISTICAL = ["linear_trend", "sarima"]
 HEALTH_R2 = 0.85
 HEALTH_RMSE = 8.0
 HEALTH_F1 = 0.85
@@ -346,3 +348,37 @@ def prediction_table_from(scored: DataFrame) -> DataFrame:
 
 def prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return prediction_table_from(scored_outputs(spark, data_dir))
+
+
+def compare_with_baselines(rows: DataFrame) -> DataFrame:
+    """Each learned regressor beside each statistical baseline on the targets both predicted.
+
+    A target's outputs meet in one row per (station, month, horizon), so the
+    outputs are shuffled once for all pairs.
+    """
+    value = F.struct("issued_at", "forecast_id", F.col("pred_dm").alias("pred"),
+                     F.coalesce(F.col("actual").between(F.col("lower"), F.col("upper")), F.lit(False)).alias("covered"))
+    names = [*scoring.INTERVAL_MODELS, *STATISTICAL]
+    targets = rows.groupBy("station", "year", "month", "horizon").agg(
+        F.max("actual").alias("actual"), *[F.max(F.when(F.col("model") == m, value)).alias(m) for m in names])
+    pairs = [F.struct(F.lit(m).alias("model"), F.lit(b).alias("baseline"), F.col(f"{m}.pred").alias("m_pred"),
+                      F.col(f"{m}.covered").alias("covered"), F.col(f"{b}.pred").alias("b_pred"))
+             for m in scoring.INTERVAL_MODELS for b in STATISTICAL]
+    both = targets.select("actual", F.explode(F.array(*pairs)).alias("p")).select("actual", "p.*").filter(
+        F.col("m_pred").isNotNull() & F.col("b_pred").isNotNull())
+    n, m_rmse, _, m_r2, _ = scoring.regression_aggs("m_pred")
+    _, b_rmse, _, b_r2, _ = scoring.regression_aggs("b_pred")
+    out = both.groupBy("model", "baseline").agg(
+        n, m_rmse.alias("model_rmse"), b_rmse.alias("baseline_rmse"), m_r2.alias("model_r2"),
+        b_r2.alias("baseline_r2"), F.avg(F.col("covered").cast("double")).alias("coverage"))
+    return out.withColumn("clear_improvement", (F.col("model_rmse") < F.col("baseline_rmse"))
+                          & (F.col("model_r2") > F.col("baseline_r2")) & F.col("coverage").between(0.85, 0.95))
+
+
+def baseline_comparison(spark: SparkSession, data_dir: str, first_year: int = 2023) -> DataFrame:
+    """Whether each learned regressor clearly beats each baseline on the same targets; stored as a results table."""
+    rows = scoring.regression_rows(scored_outputs(spark, data_dir)).filter(F.col("year") >= first_year)
+    rows = rows.withColumns({c: nan_to_null(F.col(c)) for c in ("lower", "upper")})
+    path = output_dir(spark, "results", uuid.uuid4().hex)
+    write_result(compare_with_baselines(rows), path, "baseline_comparison")
+    return read_result(spark, path, "baseline_comparison")
