@@ -13,6 +13,7 @@ from drylands.session import checkpoint_dir, output_dir
 from drylands.sources import station_files as sf
 from drylands.sources.canonical import write_canonical
 from drylands.sources.tables import CANONICAL_COLUMNS, read_table
+from drylands.sources.workbooks import decode_files, read_folder
 
 log = logging.getLogger(__name__)
 
@@ -100,19 +101,17 @@ def reject_station_files(spark: SparkSession, data_dir: str) -> DataFrame:
                           read_table(spark, data_dir, "stations"))
 
 
-def ingest_files(spark: SparkSession, data_dir: str, canonical_path: str) -> DataFrame:
-    """Write the uncleaned canonical table from the delivered files and read it back.
+def store_ingested(spark: SparkSession, rows: DataFrame, skipped: DataFrame, canonical_path: str) -> DataFrame:
+    """Write the uncleaned canonical table and read it back.
 
-    Files skipped for missing columns are logged and written beside the
-    table; the job fails when no station yields a row.
+    Files that were skipped are logged and written beside the table; the job
+    fails when no station yields a row.
     """
-    rows, skipped = sf.ingest_rows(read_table(spark, data_dir, "station_files"),
-                                   read_table(spark, data_dir, "stations"),
-                                   read_table(spark, data_dir, "sheet_rows"))
-    skipped.write.mode("overwrite").parquet(canonical_path.rstrip("/") + "_skipped_files")
-    n_skipped = spark.read.parquet(canonical_path.rstrip("/") + "_skipped_files").count()
+    report = canonical_path.rstrip("/") + "_skipped_files"
+    skipped.write.mode("overwrite").parquet(report)
+    n_skipped = spark.read.parquet(report).count()
     if n_skipped:
-        log.warning("%d station files skipped for missing columns", n_skipped)
+        log.warning("%d station files skipped, see %s", n_skipped, report)
     write_canonical(rows.select(*CANONICAL_COLUMNS), canonical_path)
     stored = spark.read.parquet(canonical_path)
     if stored.isEmpty():
@@ -120,6 +119,36 @@ def ingest_files(spark: SparkSession, data_dir: str, canonical_path: str) -> Dat
     return stored
 
 
+def ingest_files(spark: SparkSession, data_dir: str, canonical_path: str) -> DataFrame:
+    """The uncleaned canonical table from the delivered files' decoded rows."""
+    rows, skipped = sf.ingest_rows(read_table(spark, data_dir, "station_files"),
+                                   read_table(spark, data_dir, "stations"),
+                                   read_table(spark, data_dir, "sheet_rows"))
+    return store_ingested(spark, rows, skipped, canonical_path)
+
+
+def decode_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header and cell texts of every delivered file, or why it can't be decoded."""
+    files = read_table(spark, data_dir, "raw_files")
+    return decode_files(files).join(files.select("file_id", "file_name"), "file_id")
+
+
+def ingest_raw_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Whole files, from the table ``raw_files`` or from ``folder``, to the uncleaned canonical table."""
+    files = read_folder(spark, folder) if folder else read_table(spark, data_dir, "raw_files")
+    rows, skipped = sf.ingest_contents(files, read_table(spark, data_dir, "stations"))
+    path = output_dir(spark, "canonical", uuid.uuid4().hex)
+    return store_ingested(spark, rows, skipped, path).orderBy("station", "year", "month")
+
+
+def stitch_sensor_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All files of each station's sensors as one gapless monthly series, written and read back."""
+    series = sf.stitch_files(*(read_table(spark, data_dir, t) for t in ("station_files", "stations", "sheet_rows")))
+    path = output_dir(spark, "stitched", uuid.uuid4().hex)
+    series.sortWithinPartitions("station", "year", "month").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def ingest_station_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered files to the uncleaned canonical table, sorted by station and month."""
     path = output_dir(spark, "canonical", uuid.uuid4().hex)

@@ -49,6 +49,12 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("row_no", T.IntegerType()),
         T.StructField("cells", T.ArrayType(T.StringType())),
     ]),
+    "raw_files": T.StructType([
+        T.StructField("file_id", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("content", T.BinaryType()),
+    ]),
     "requests": T.StructType([
         T.StructField("request_id", T.LongType()),
         T.StructField("received_at", T.TimestampType()),
