@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from drylands.operators import indices, panel as panel_ops
 from drylands.operators.summaries import annual_means, zone_distribution
 from drylands.session import output_dir
-from drylands.sources.canonical import scan_canonical, stored_versions_merge
+from drylands.sources.canonical import (load_canonical_csv, scan_canonical, stored_versions_merge,
+                                        write_canonical_csv)
 from drylands.sources.tables import read_table
 
 # The panel in SQL: months 1-12, NaN as NULL, latest load per key with ties
@@ -244,3 +245,10 @@ def upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:
         stored_versions_merge(spark, store, batch)
     from drylands.sources.canonical import read_current
     return read_current(spark, store)
+
+
+def canonical_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The canonical monthly table stored as CSV files and loaded back by column name."""
+    path = output_dir(spark, "canonical_csv", uuid.uuid4().hex)
+    write_canonical_csv(scan_canonical(read_table(spark, data_dir, "monthly_obs")), path)
+    return load_canonical_csv(spark, path)

@@ -8,8 +8,12 @@ current and rerunning a merge is safe.
 
 from __future__ import annotations
 
+import csv
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from drylands.functions.aridity import nan_to_null
@@ -54,6 +58,58 @@ def write_canonical(df: DataFrame, path: str, fmt: str = "parquet") -> None:
      .write.mode("overwrite").format(fmt).option("header", "true").save(path))
 
 
+# Text that survives a round trip: NULL is an empty field, an empty text a quoted one,
+# quotes are doubled, and spaces and line breaks stay.
+CSV_OPTIONS = {"quote": '"', "escape": '"', "encoding": "UTF-8",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_WRITE = {**CSV_OPTIONS, "header": "true", "nullValue": "", "emptyValue": '""'}
+# The reader marks an empty field with its null text, which no real field may equal.
+CSV_READ = {**CSV_OPTIONS, "header": "true", "multiLine": "true", "nullValue": "\0", "emptyValue": ""}
+CSV_ROWS_PER_FILE = 1_000_000
+
+
+def write_canonical_csv(df: DataFrame, path: str) -> None:
+    """Overwrite a CSV file set with a header in each file.
+
+    A file whose fields may hold line breaks is read by one task, so files are kept small.
+    """
+    (df.select(*CANONICAL_COLUMNS).write.mode("overwrite").options(**CSV_WRITE)
+     .option("maxRecordsPerFile", CSV_ROWS_PER_FILE).csv(path))
+
+
+def csv_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files of a CSV file set by their header."""
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"),
+                                         F.col("_metadata.file_block_start").alias("start"),
+                                         F.monotonically_increasing_id().alias("line"))
+    first = lines.filter(F.col("start") == 0).groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    files: dict[tuple[str, ...], list[str]] = {}
+    for r in first.collect():
+        header = next(csv.reader([r.header.removeprefix("\ufeff")]))
+        files.setdefault(tuple(header), []).append(unquote(r.file))
+    return files
+
+
+def load_canonical_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Canonical rows of a CSV file set with their month ``date``, by station and date.
+
+    Columns are found by name in each file, whatever their order and whatever
+    else the file holds.  A file without one of the canonical columns fails the job.
+    """
+    types = {f.name: f.dataType for f in SCHEMAS["monthly_obs"].fields}
+    loaded = spark.createDataFrame([], T.StructType([T.StructField(c, types[c]) for c in CANONICAL_COLUMNS]))
+    for header, files in csv_headers(spark, path).items():
+        missing = [c for c in CANONICAL_COLUMNS if c not in header]
+        if missing:
+            raise ValueError(f"{files[0]} lacks columns: {', '.join(missing)}")
+        at = {c: header.index(c) for c in CANONICAL_COLUMNS}
+        schema = T.StructType([T.StructField(f"c{i}", types[c] if at.get(c) == i else T.StringType())
+                               for i, c in enumerate(header)])
+        rows = (spark.read.schema(schema).options(**CSV_READ).csv(files))
+        loaded = loaded.unionByName(rows.select(*[F.col(f"c{i}").alias(c) for c, i in at.items()]))
+    return loaded.withColumn("date", month_date(F.col("year"), F.col("month"))).orderBy("station", "date")
+
+
 def current_version(spark: SparkSession, store: str) -> int | None:
     try:
         row = spark.read.parquet(store).agg(F.max("version").alias("v")).first()
