@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from drylands.functions.aridity import ZONE_NAMES, aridity_zone, crop_viability, de_martonne
 from drylands.functions.calendar import (format_year_month, index_month, index_year,
-                                         month_cos, month_date, month_index, month_sin)
+                                         month_cos, month_index, month_sin)
 from drylands.operators.common import ordered_index
 
 
@@ -26,10 +26,6 @@ def with_month_encoding(df: DataFrame) -> DataFrame:
                            "month_cos": month_cos(F.col("month"))})
 
 
-def with_date(df: DataFrame) -> DataFrame:
-    return df.withColumn("date", month_date(F.col("year"), F.col("month")))
-
-
 def latest_status(panel: DataFrame) -> DataFrame:
     """Per station, the row with the greatest (year, month) and its aridity status.
 
@@ -90,5 +86,5 @@ def zone_vocabulary(zoned: DataFrame) -> DataFrame:
         "months")
 
 
-__all__ = ["ZONE_NAMES", "with_aridity", "with_viability", "with_month_encoding", "with_date",
-           "latest_status", "record_span", "station_vocabulary", "zone_vocabulary"]
+__all__ = ["ZONE_NAMES", "with_aridity", "with_viability", "with_month_encoding", "latest_status",
+           "record_span", "station_vocabulary", "zone_vocabulary"]

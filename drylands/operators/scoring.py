@@ -102,49 +102,38 @@ def _safe_div(a: Column, b: Column) -> Column:
 
 
 def class_report(counts: DataFrame) -> DataFrame:
-    """Per label precision, recall, F1 and support, then accuracy, macro and weighted rows."""
-    labels = model_labels(counts)
-    support = counts.groupBy("model", F.col("truth").alias("label")).agg(
-        F.sum("count").alias("support"))
-    predicted = counts.groupBy("model", F.col("predicted").alias("label")).agg(
-        F.sum("count").alias("predicted_n"))
-    hits = (counts.filter(F.col("truth") == F.col("predicted"))
-            .groupBy("model", F.col("truth").alias("label")).agg(F.sum("count").alias("hits")))
-    per = (labels.join(support, ["model", "label"], "left")
-           .join(predicted, ["model", "label"], "left")
-           .join(hits, ["model", "label"], "left")
-           .fillna(0, ["support", "predicted_n", "hits"]))
-    precision = _safe_div(F.col("hits").cast("double"), F.col("predicted_n").cast("double"))
-    recall = _safe_div(F.col("hits").cast("double"), F.col("support").cast("double"))
-    per = per.withColumn("precision", precision).withColumn("recall", recall)
-    per = per.withColumn("f1", _safe_div(F.lit(2.0) * F.col("precision") * F.col("recall"),
-                                         F.col("precision") + F.col("recall")))
-    per = per.select("model", "label", "precision", "recall", "f1",
-                     F.col("support").cast("long").alias("support"))
-    totals = per.groupBy("model").agg(F.sum("support").alias("total"))
-    acc = (hits.groupBy("model").agg(F.sum("hits").alias("h"))
-           .join(totals, "model", "right").fillna(0, ["h"])
-           .select("model", F.lit("accuracy").alias("label"),
-                   _safe_div(F.col("h").cast("double"), F.col("total").cast("double")).alias("a"),
-                   F.col("total").cast("long").alias("support")))
-    acc = acc.select("model", "label", F.col("a").alias("precision"), F.col("a").alias("recall"),
-                     F.col("a").alias("f1"), "support")
-    means = per.groupBy("model").agg(
-        F.avg("precision").alias("mp"), F.avg("recall").alias("mr"), F.avg("f1").alias("mf"),
-        F.sum(F.col("precision") * F.col("support")).alias("wp"),
-        F.sum(F.col("recall") * F.col("support")).alias("wr"),
-        F.sum(F.col("f1") * F.col("support")).alias("wf"),
-        F.sum("support").alias("total"))
-    macro = means.select("model", F.lit("macro avg").alias("label"), F.col("mp").alias("precision"),
-                         F.col("mr").alias("recall"), F.col("mf").alias("f1"),
-                         F.col("total").cast("long").alias("support"))
-    tot = F.col("total").cast("double")
-    weighted = means.select("model", F.lit("weighted avg").alias("label"),
-                            _safe_div(F.col("wp"), tot).alias("precision"),
-                            _safe_div(F.col("wr"), tot).alias("recall"),
-                            _safe_div(F.col("wf"), tot).alias("f1"),
-                            F.col("total").cast("long").alias("support"))
-    return per.unionByName(acc).unionByName(macro).unionByName(weighted)
+    """Per label precision, recall, F1 and support, then accuracy, macro and weighted rows.
+
+    A chain of two aggregates over the pair counts.  A model's labels, a fixed
+    vocabulary, meet in one row, to which its three summary rows are added.
+    """
+    n, none = F.col("count"), F.lit(0).cast("long")
+    hit = F.when(F.col("truth") == F.col("predicted"), n).otherwise(none)
+    sides = F.array(F.struct(F.col("truth").alias("label"), n.alias("support"), none.alias("predicted_n"),
+                             hit.alias("hits")),
+                    F.struct(F.col("predicted").alias("label"), none.alias("support"), n.alias("predicted_n"),
+                             none.alias("hits")))
+    per = (counts.select("model", F.explode(sides).alias("s")).select("model", "s.*")
+           .filter(F.col("label").isNotNull()).groupBy("model", "label")
+           .agg(*[F.sum(c).alias(c) for c in ("support", "predicted_n", "hits")])
+           .withColumn("precision", _safe_div(F.col("hits"), F.col("predicted_n")))
+           .withColumn("recall", _safe_div(F.col("hits"), F.col("support")))
+           .withColumn("f1", _safe_div(2.0 * F.col("precision") * F.col("recall"),
+                                       F.col("precision") + F.col("recall"))))
+    scores = ["precision", "recall", "f1"]
+    total = F.sum("support")
+
+    def summary(label: str, values: list[Column]) -> Column:
+        return F.struct(F.lit(label).alias("label"), *[v.alias(c) for c, v in zip(scores, values)],
+                        total.alias("support"))
+
+    rows = per.groupBy("model").agg(
+        F.collect_list(F.struct("label", *scores, "support")).alias("labels"),
+        F.array(summary("accuracy", [_safe_div(F.sum("hits"), total)] * 3),
+                summary("macro avg", [F.avg(c) for c in scores]),
+                summary("weighted avg", [_safe_div(F.sum(F.col(c) * F.col("support")), total) for c in scores])
+                ).alias("summaries"))
+    return rows.select("model", F.explode(F.concat("labels", "summaries")).alias("r")).select("model", "r.*")
 
 
 def interval_rows(scored: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from drylands.functions.numeric import round_half_even
 from drylands.functions.aridity import nan_to_null
 from drylands.operators import scoring
 from drylands.plans.observations import PANEL_SQL, aridity_panel
-from drylands.session import output_dir
+from drylands.session import checkpoint_dir, output_dir
 from drylands.sources.results import read_result, write_result
 from drylands.sources.tables import read_table
 
@@ -307,6 +307,9 @@ HEALTH_F1 = 0.85
 def health_table(board: DataFrame) -> DataFrame:
     """Quality gates for the two regressors and the chosen classifier."""
     spark = board.sparkSession
+    checkpoint_dir(spark)
+    # One row per model, read four times below.
+    board = board.checkpoint()
     chosen = choose_classifier(board).agg(F.coalesce(F.max("model"), F.lit("zone_forest")).alias("model"))
     models = spark.createDataFrame([("forest",), ("boosted",)], "model string").unionByName(chosen)
     gated = models.join(board, "model", "left")

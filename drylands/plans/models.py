@@ -236,13 +236,20 @@ def boosted_predict(rows: DataFrame, ens: trees.Ensemble, rounds: int) -> DataFr
     return rows.select("station", "year", "month", "forecast", "label").mapInPandas(run, BOOST_SCHEMA)
 
 
+def boosted_rounds(spark: SparkSession) -> int:
+    return setting(spark, "boosted.max_rounds", mdl.BOOST_MAX_ROUNDS)
+
+
+def boosted_path(spark: SparkSession, data_dir: str) -> str:
+    return model_store.store_path(spark, "boosted", data_dir, boosted_rounds(spark))
+
+
 def boosted_regressor(spark: SparkSession, data_dir: str, frame: DataFrame | None = None) -> DataFrame:
     """Boosted regressor with patience early stopping; test predictions and kept rounds."""
     frame = frame if frame is not None else training_frame(spark, data_dir)
     model, rounds = mdl.fit_boosted_regressor(
-        _part(frame, "train"), _part(frame, "validation"),
-        max_rounds=setting(spark, "boosted.max_rounds", mdl.BOOST_MAX_ROUNDS))
-    path = model_store.store_path(spark, "boosted", data_dir)
+        _part(frame, "train"), _part(frame, "validation"), max_rounds=boosted_rounds(spark))
+    path = boosted_path(spark, data_dir)
     model_store.save(spark, path, model, FORECAST_FEATURES, {"rounds": rounds})
     ens = trees.load_ensemble(spark, path + "/model", model.treeWeights, average=False,
                               n_features=len(FORECAST_FEATURES))

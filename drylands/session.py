@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -39,6 +38,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     A cluster names a shared, durable folder there.  Only when the session
     has none (a local run or a test) is a fresh private folder created and
     registered, so ``DataFrame.checkpoint`` always has somewhere to write.
+    On a cluster a private folder would be lost on the executors, so a
+    missing setting is an error there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -46,6 +47,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="drylands-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -75,13 +78,6 @@ def local_path(path: str) -> str | None:
     return path
 
 
-def ensure_local_dir(path: str) -> None:
-    """Create a local folder if the path is local; remote stores need none."""
-    local = local_path(path)
-    if local is not None:
-        os.makedirs(local, exist_ok=True)
-
-
 def setting(spark: SparkSession, name: str, default):
     """A job setting from ``spark.drylands.<name>``, typed like its default."""
     raw = spark.conf.get(f"spark.drylands.{name}", None)

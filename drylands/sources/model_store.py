@@ -14,10 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 from drylands.session import output_dir
+from drylands.sources.tables import table_version
 
 
-def store_path(spark: SparkSession, kind: str, *key_parts: object) -> str:
-    digest = hashlib.sha1(repr((kind, *key_parts)).encode()).hexdigest()[:16]
+def store_path(spark: SparkSession, kind: str, data_dir: str, *settings: object) -> str:
+    """The folder of a model fitted on the readings in ``data_dir`` with these settings.
+
+    Changed readings lead to another folder, so they are never answered by a
+    model of the old ones.
+    """
+    version = table_version(spark, data_dir, "monthly_obs")
+    digest = hashlib.sha1(repr((kind, data_dir, version, *settings)).encode()).hexdigest()[:16]
     return output_dir(spark, "models", f"{kind}-{digest}")
 
 

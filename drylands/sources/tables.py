@@ -89,6 +89,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A text that changes when the table's files do: their number, sizes and times of change."""
+    files = spark.read.parquet(table_path(data_dir, name)).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    row = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*files.columns)).alias("h")).first()
+    return f"{row.n}:{row.h}"
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the declared columns by name, cast to their declared types.
 
