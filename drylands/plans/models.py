@@ -58,15 +58,15 @@ def forest_trees(spark: SparkSession) -> int:
 
 
 def fit_forest(spark: SparkSession, data_dir: str, num_trees: int | None = None,
-               frame: DataFrame | None = None) -> ServedForest:
-    """Fit the pooled forest, store it with its feature list and validation residuals."""
+               frame: DataFrame | None = None, name: str = "forest") -> ServedForest:
+    """Fit the pooled forest, store it under ``name`` with its feature list and validation residuals."""
     num_trees = num_trees or forest_trees(spark)
     frame = frame if frame is not None else training_frame(spark, data_dir)
     model = mdl.fit_forest_regressor(_part(frame, "train"), num_trees=num_trees)
     val = model.transform(_part(frame, "validation"))
     resid = val.select(F.lit("forest").alias("model"),
                        F.abs(F.col("label") - F.col("prediction")).alias("r"))
-    path = model_store.store_path(spark, "forest", data_dir, num_trees)
+    path = model_store.store_path(spark, name, data_dir, num_trees)
     model_store.save(spark, path, model, FORECAST_FEATURES, {"trees": num_trees}, resid)
     return _served(spark, path, model)
 

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed around.  AQE re-plans joins with runtime
@@ -78,6 +81,16 @@ def local_path(path: str) -> str | None:
     return path
 
 
+def side_by_side(spark: SparkSession, *jobs: Callable[[], object], at_once: int = 2) -> list:
+    """Run independent jobs from threads, so that one fills the cores another leaves idle; results in order.
+
+    Few run at once, because each may hold a model's statistics in memory.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        return [job.result() for job in running]
+
+
 def setting(spark: SparkSession, name: str, default):
     """A job setting from ``spark.drylands.<name>``, typed like its default."""
     raw = spark.conf.get(f"spark.drylands.{name}", None)
