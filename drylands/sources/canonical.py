@@ -110,14 +110,19 @@ def load_canonical_csv(spark: SparkSession, path: str) -> DataFrame:
     return loaded.withColumn("date", month_date(F.col("year"), F.col("month"))).orderBy("station", "date")
 
 
-def current_version(spark: SparkSession, store: str) -> int | None:
+def _latest(spark: SparkSession, path: str) -> int | None:
     try:
-        row = spark.read.parquet(store).agg(F.max("version").alias("v")).first()
+        row = spark.read.parquet(path).agg(F.max("version").alias("v")).first()
     except AnalysisException:
         return None
     return None if row is None or row["v"] is None else int(row["v"])
 
 
+def current_version(spark: SparkSession, store: str) -> int | None:
+    """The latest version that was written to its end, as listed in ``_finished``."""
+    return _latest(spark, f"{store.rstrip('/')}/_finished")
+
+
 def read_current(spark: SparkSession, store: str) -> DataFrame:
     """The current canonical table of a versioned store."""
     version = current_version(spark, store)
@@ -137,8 +142,12 @@ def stored_versions_merge(spark: SparkSession, store: str, batch: DataFrame) ->
     version = current_version(spark, store)
     stored = None if version is None else read_current(spark, store)
     merged = merge_versions(stored, conform(batch, SCHEMAS["monthly_obs"]))
-    new_version = 0 if version is None else version + 1
+    # A version that a lost job left half written keeps its number and is never read.
+    started = _latest(spark, store)
+    new_version = max(-1 if v is None else v for v in (version, started)) + 1
     (merged.withColumn("version", F.lit(new_version))
      .repartitionByRange("station").sortWithinPartitions("station", "year", "month")
      .write.mode("append").partitionBy("version").parquet(store))
+    spark.createDataFrame([(new_version,)], "version int").coalesce(1).write.mode("append").parquet(
+        f"{store.rstrip('/')}/_finished")
     return new_version

@@ -8,7 +8,8 @@ from drylands.operators import forecast as fc
 from drylands.operators.scoring import class_report
 from drylands.plans import backtest, evaluation, serving
 from drylands.session import side_by_side
-from drylands.sources.tables import table_version
+from drylands.sources import canonical
+from drylands.sources.tables import read_table, table_version
 
 
 def test_class_report(spark):
@@ -80,6 +81,18 @@ def test_changed_readings_change_the_version(spark, tmp_path):
     assert table_version(spark, str(tmp_path), "monthly_obs") != before
 
 
+def test_half_written_version_is_never_read(spark, odd_dir, tmp_path):
+    store = str(tmp_path / "store")
+    batch = read_table(spark, odd_dir, "monthly_obs").filter("year < 1990")
+    assert canonical.stored_versions_merge(spark, store, batch) == 0
+    rows = canonical.read_current(spark, store).count()
+    # What a job lost in the middle of its write leaves behind.
+    canonical.read_current(spark, store).limit(1).write.parquet(f"{store}/version=1")
+    assert canonical.current_version(spark, store) == 0
+    assert canonical.stored_versions_merge(spark, store, batch) == 2
+    assert canonical.read_current(spark, store).count() == rows > 1
+
+
 def test_jobs_side_by_side_keep_their_order(spark):
     assert side_by_side(spark, *[lambda n=n: spark.range(n).count() for n in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
