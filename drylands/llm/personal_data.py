@@ -32,14 +32,22 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 WINDOW, STRIDE = 96, 48
-#: Character classes: lower, upper, digit, space, other white space, non-ASCII, then these signs, then the rest.
+#: Signs spelt out, as in ``name at host dot com`` or ``name[at]host.com``, and dots inside names.
+SPELT = re.compile(r"(?<![^\W\d_])(?:(at)|dot)(?![^\W\d_])|(?<=[^\W_])\.(?=[^\W\d_])", re.IGNORECASE)
+#: What every address has: a name, an at sign or the word, and a host with a dot or the word.
+ADDRESS = re.compile(r"[^@]*?[^\s@](?:\s*@\s*|[\W_]+at[\W_]+)[^\s@]+?(?:\.|[\W_]+dot[\W_]+)[^\W_]", re.IGNORECASE)
+REST_OF_WORD = re.compile(r"\S{0,64}")
+#: Character classes: lower, upper, digit, space, other white space, non-ASCII, then these signs, then the rest,
+#: then the letters of the word "at", then the word "dot" and dots inside names.  These would otherwise look like
+#: any short word or the end of a sentence.
 SIGNS = "@.-+()_%,:/[]"
 CLASSES = np.full(128, 6 + len(SIGNS))
 for _c in range(128):
     _s = chr(_c)
     CLASSES[_c] = (0 if _s.islower() else 1 if _s.isupper() else 2 if _s.isdigit() else 3 if _s == " " else
                    4 if _s.isspace() else 6 + SIGNS.index(_s) if _s in SIGNS else 6 + len(SIGNS))
-N_CLASSES, N_TAGS = 7 + len(SIGNS), 2 * len(KINDS) + 1
+AT_CLASS, DOT_CLASS = 7 + len(SIGNS), 8 + len(SIGNS)
+N_CLASSES, N_TAGS = 9 + len(SIGNS), 2 * len(KINDS) + 1
 
 
 def luhn(digits: str) -> bool:
@@ -81,7 +89,10 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 
 def classes_of(text: str) -> np.ndarray:
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    return np.where(codes < 128, CLASSES[np.minimum(codes, 127)], 5).astype(np.int8)
+    classes = np.where(codes < 128, CLASSES[np.minimum(codes, 127)], 5).astype(np.int8)
+    for m in SPELT.finditer(text):
+        classes[m.start():m.end()] = AT_CLASS if m[1] else DOT_CLASS
+    return classes
 
 
 def invented(rng: random.Random, kind: str) -> str:
@@ -89,9 +100,11 @@ def invented(rng: random.Random, kind: str) -> str:
     digits = lambda n: "".join(rng.choices("0123456789", k=n))
     name = lambda: "".join(rng.choices("abcdefghijklmnoprstuvw", k=rng.randint(2, 9)))
     if kind == "email":
-        user = name() + rng.choice(["", ".", "_", "-"]) + (digits(2) if rng.random() < 0.5 else name())
-        host = rng.choice(["", "mail" + digits(1) + "."]) + name()
-        return user + rng.choice(["@", "@", "@", " @ ", " at ", "[at]"]) + host + "." + rng.choice(["com", "org", "net", "de"])
+        user = name() + rng.choice(["", rng.choice(["", ".", "_", "-"]) + (digits(2) if rng.random() < 0.5 else name())])
+        host = rng.choice(["", "", "mail" + digits(1) + ".", name() + ".", name() + "-"]) + name()
+        sign = rng.choice(["@", "@", " @ ", " at ", " at ", "[at]", " [at] ", "(at)", " (at) "])
+        dot = rng.choice([".", ".", " dot "]) if "at" in sign else "."
+        return user + sign + host + dot + rng.choice(["com", "org", "net", "de"])
     if kind == "ip":
         return ".".join(str(rng.randrange(256)) for _ in range(4))
     if kind == "card":
@@ -101,19 +114,21 @@ def invented(rng: random.Random, kind: str) -> str:
                        f"({digits(3)}) {digits(3)}-{digits(4)}", f"{digits(3)}-{digits(3)}-{digits(4)}"])
 
 
-def labelled_windows(contexts: list[str], n: int = 4000, seed: int = 5) -> tuple[np.ndarray, np.ndarray, list[str]]:
+def labelled_windows(contexts: list[str], n: int = 8000, seed: int = 5) -> tuple[np.ndarray, np.ndarray, list[str]]:
     """Windows of text with invented personal data, or harmless numbers, at known places.
 
     Returns character classes and tags, both (step, window), and the texts.
     Tag 0 is ordinary text; 2k + 1 begins and 2k + 2 continues a span of kind k.
     """
     rng = random.Random(seed)
+    word = lambda: "".join(rng.choices("abcdefghijklmnoprstuvw", k=rng.randint(2, 9)))
     contexts = [c for c in contexts if len(c) > 2 * WINDOW] or ["some plain words without any numbers in them " * 8]
     x, y, texts = np.empty((WINDOW, n), np.int64), np.zeros((WINDOW, n), np.int64), []
     harmless = [lambda: str(rng.randrange(3000)), lambda: f"{rng.randrange(20)}.{rng.randrange(20)}",
                 lambda: f"v{rng.randrange(9)}.{rng.randrange(20)}.{rng.randrange(20)}", lambda: rng.randbytes(20).hex(),
                 lambda: f"{rng.randrange(1900, 2030)}-{rng.randint(1, 12):02}-{rng.randint(1, 28):02}",
-                lambda: f"{rng.randrange(10 ** 6):,}", lambda: "@" + rng.choice("abcdef") * 4, lambda: "at"]
+                lambda: f"{rng.randrange(10 ** 6):,}", lambda: "@" + rng.choice("abcdef") * 4, lambda: "at",
+                lambda: f"{word()} at {word()} {word()}", lambda: f"{word()} at {word()}. {word().capitalize()}"]
     for i in range(n):
         source = rng.choice(contexts)
         cut = rng.randrange(len(source) - WINDOW)
@@ -145,17 +160,19 @@ def train_on(docs: DataFrame, key: str = "doc_id", text: str = "text", sample_do
     return tagger.fit(x, y, N_CLASSES, N_TAGS, steps=steps)
 
 
-def tagged_spans(texts: list[str], model: tagger.Tagger, least: float = 4.0, batch: int = 1024) -> list[list]:
+def tagged_spans(texts: list[str], model: tagger.Tagger, least: float = 2.0, batch: int = 1024) -> list[list]:
     """The tagger's spans (kind, start, end) in each text, disjoint, by start.
 
     Every kind contains a digit or an at sign (or its spelling ``at``), so only
-    windows with one are read.  Of spans that overlap, found by neighbouring
-    windows, the one with the largest summed lead over ordinary text stays; a
-    span cut off by its window's edge gives way to the neighbour that sees it whole.
+    windows with one are read.  A span's log-odds against ordinary text must
+    reach ``least``.  Of spans that overlap, found by neighbouring windows, the
+    one with the largest log-odds stays; a span cut off by its window's edge
+    gives way to the neighbour that sees it whole.
     """
     places, rows = [], []
     for i, text in enumerate(texts):
-        marks = sorted({m.start() // STRIDE for m in re.finditer(r"[0-9@]", text)})
+        marks = {m.start() // STRIDE for m in re.finditer(r"[0-9@]", text)}
+        marks |= {m.start() // STRIDE for m in SPELT.finditer(text) if m[1]}
         if not marks:
             continue
         codes = classes_of(text)
@@ -178,8 +195,12 @@ def tagged_spans(texts: list[str], model: tagger.Tagger, least: float = 4.0, bat
                 while k < size and tags[k] == 2 * kind + 2:
                     k += 1
                 cut = start == 0 and begin > 0 or k == size and begin + size < whole
-                score = float(leads[start:k].sum()) * (0.5 if cut else 1)
-                if k - start >= 7 and score / (k - start) >= least * (0.5 if cut else 1):
+                # The step back to ordinary text belongs to the span.
+                score = float(leads[start:k + (k < size and not tags[k])].sum()) * (0.5 if cut else 1)
+                if k - start < 7 or score < least * (0.5 if cut else 1):
+                    continue
+                word_end = REST_OF_WORD.match(texts[i], begin + k).end()
+                if KINDS[kind] != "email" or ADDRESS.match(texts[i], begin + start, word_end):
                     found[i].append((score, KINDS[kind], begin + start, begin + k))
     out = []
     for spans in found:

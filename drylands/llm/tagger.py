@@ -73,7 +73,7 @@ class Tagger:
         return np.concatenate((left, right), 2) @ self.weights["out"] + self.weights["out_bias"]
 
     def decode(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Best tag path (step, sequence), and each step's lead of the chosen tag over tag 0."""
+        """Best tag path (step, sequence), and each step's lead, with its transition, over staying in tag 0."""
         scores, moves = self.emissions(x), self.weights["moves"]
         best, back = scores[0], np.empty(scores.shape, np.int8)
         for t in range(1, len(x)):
@@ -85,7 +85,9 @@ class Tagger:
         each = np.arange(x.shape[1])
         for t in range(len(x) - 1, 0, -1):
             path[t - 1] = back[t][each, path[t]]
-        return path, np.take_along_axis(scores, path[:, :, None].astype(np.int64), 2)[:, :, 0] - scores[:, :, 0]
+        lead = np.take_along_axis(scores, path[:, :, None].astype(np.int64), 2)[:, :, 0] - scores[:, :, 0]
+        lead[1:] += moves[path[:-1], path[1:]] - moves[0, 0]
+        return path, lead
 
 
 def loss_gradient(w: dict, x: np.ndarray, y: np.ndarray) -> tuple[float, dict]:
