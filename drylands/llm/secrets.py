@@ -68,6 +68,28 @@ class RandomStringModel:
             todo += [(lo, lo + start), (lo + end, hi)]
 
 
+    def uncovered(self, text: str, covered: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+        """The random parts of ``text`` outside the ``covered`` places, which are sorted.
+
+        What is left of a stretch is judged by itself.  If it is too short for
+        that, it counts if random strings explain it better; fewer than four
+        characters give nothing away.
+        """
+        for a, b, _ in self.stretches(text):
+            at = a
+            for c, d in [*((c, d) for c, d in covered if a < d and c < b), (b, b)]:
+                part = text[at:max(at, c)]
+                if len(part) == b - a:
+                    yield a, b
+                elif len(part) >= 4:
+                    found = [(at + e, at + f) for e, f, _ in self.stretches(part)]
+                    codes = CODES[np.frombuffer(part.encode("latin-1"), np.uint8)]
+                    if not found and self.ratios[codes[:-1], codes[1:]].sum() > 0:
+                        found = [(at, at + len(part))]
+                    yield from found
+                at = max(at, d)
+
+
 def transition_logs(samples: Iterable[str]) -> np.ndarray:
     counts = np.full((len(SYMBOLS), len(SYMBOLS)), 0.2)
     for s in samples:
@@ -133,9 +155,8 @@ def find_secrets(text: str | None, model: RandomStringModel) -> list[tuple[str,
         spans += [("hex", at + m.start(), at + m.end()) for m in HEX.finditer(run)]
     known = sorted((a, b) for _, a, b in spans)
     for at, run in runs:
-        for a, b, _ in model.stretches(run):
-            if not any(a + at < d and c < b + at for c, d in known):
-                spans.append(("random", at + a, at + b))
+        covered = [(c - at, d - at) for c, d in known if c < at + len(run) and at < d]
+        spans += [("random", at + a, at + b) for a, b in model.uncovered(run, covered)]
     order = {k: i for i, k in enumerate((*BASE_KINDS, "random"))}
     return sorted(spans, key=lambda s: (s[1], order[s[0]]))
 
