@@ -134,12 +134,17 @@ def labelled_strings(words: list[str], n: int = 8000, seed: int = 7) -> list[tup
     return out
 
 
+def vocabulary(docs: DataFrame, text: str = "text", most: int = 50_000) -> list[str]:
+    """Distinct words of plain ASCII letters; of more than ``most``, a selection from the whole alphabet."""
+    words = (docs.select(F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(f"({WORD})")))).alias("w"))
+             .where((F.length("w") <= 60) & F.col("w").rlike(r"\A[A-Za-z]+\z")).distinct()
+             .orderBy(F.xxhash64("w"), "w").limit(most))
+    return [r.w for r in words.collect()]
+
+
 def train_on(docs: DataFrame, key: str = "doc_id", text: str = "text", sample_docs: int = 500) -> RandomStringModel:
     """Train with the vocabulary of about ``sample_docs`` documents as ordinary identifiers."""
-    words = (bounded_sample(docs.select(key, text), key, sample_docs)
-             .select(F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(f"({WORD})")))).alias("w"))
-             .where(F.length("w") <= 60).distinct().orderBy("w").limit(50_000))
-    return train(labelled_strings([r.w for r in words.collect()]))
+    return train(labelled_strings(vocabulary(bounded_sample(docs.select(key, text), key, sample_docs), text)))
 
 
 def find_secrets(text: str | None, model: RandomStringModel) -> list[tuple[str, int, int]]:
