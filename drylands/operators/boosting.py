@@ -1,60 +1,83 @@
-"""Softmax gradient boosting of zone classifiers.
+"""Gradient boosting of trees whose rows stay on the cluster.
 
-Each round grows one tree per class on the gradients of the softmax loss, from
-histograms of binned features.  The rows it is fitted on are a bounded sample
-(``MAX_FIT_ROWS``), so fitting runs in one process; scoring is a Spark job over
-all rows.  A row's station is one more feature, whose splits ask "is it this
-station?", which is what one column per station would give.
+Rows are binned once and kept in chunks with their gradients.  For every level
+of a tree, tasks sum gradients per node, feature and bin; the sums are merged
+on the way to Spark's driver, which only picks the splits.  What it holds
+depends on the trees, not on the rows.  Rows that one task holds anyway are
+boosted inside it by the same steps, which spares a Spark job per level.  Classes are
+boosted with the softmax loss, one tree per class and round, numbers with the squared loss.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import pickle
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel, TaskContext
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-MAX_FIT_ROWS = 200_000
-BINS = 64
-LEAF_PENALTY = 1.0
-MIN_CHILD_WEIGHT = 1.0
+from drylands.session import checkpoint_dir
+
+#: Bins per feature; rows of one task at most, about; rounds between two checkpoints of the rows.
+BINS, TASK_ROWS, CHECKPOINT_ROUNDS = 64, 1 << 16, 25
 MIN_GAIN = 1e-6
 
 
+@dataclass(frozen=True)
+class Growth:
+    """How trees are grown.
+
+    ``sampling`` is the share of rows and of features each round sees, ``l1`` and
+    ``l2`` penalise leaf values, and a leaf needs ``min_weight`` in second
+    derivatives.  With ``patience``, boosting ends after so many rounds without a
+    lower loss on the rows held out, and the best round is the last one kept.
+    """
+
+    rounds: int
+    depth: int
+    rate: float = 0.05
+    sampling: float = 0.85
+    l1: float = 0.0
+    l2: float = 1.0
+    min_weight: float = 1.0
+    patience: int | None = None
+    seed: int = 42
+
+
 @dataclass
-class SoftmaxTrees:
+class BoostedTrees:
     """Trees as arrays (tree, node): node i has the children 2i + 1 and 2i + 2.
 
-    ``feature`` is -1 at a leaf.  Tree t belongs to class t modulo the number of classes.
+    ``feature`` is -1 at a leaf.  The first ``ordered`` features split by size; the
+    others are codes, whose splits ask for equality.  Tree t belongs to class t
+    modulo the number of classes; without ``labels`` all trees add up to one number.
     """
 
     labels: list[str]
-    stations: list[str]
+    start: float
+    ordered: int
     feature: np.ndarray
     threshold: np.ndarray
     value: np.ndarray
 
-    def inputs(self, vectors: np.ndarray, stations: np.ndarray) -> np.ndarray:
-        """The feature matrix with the station's position as its last column (-1: not in training)."""
-        position = {s: i for i, s in enumerate(self.stations)}
-        return np.column_stack([vectors, [position.get(s, -1) for s in stations]])
+    def margins(self, x: np.ndarray) -> np.ndarray:
+        """The summed leaf values of each row, by class."""
+        outputs = max(1, len(self.labels))
+        out = np.full((len(x), outputs), self.start)
+        for t in range(len(self.feature)):
+            node = descend(self.feature[t], self.threshold[t], x.T, self.ordered)
+            out[:, t % outputs] += self.value[t][node]
+        return out
 
     def probabilities(self, x: np.ndarray) -> np.ndarray:
-        """Class probabilities of each row of ``inputs``."""
-        margin = np.zeros((len(x), len(self.labels)))
-        rows = np.arange(len(x))
-        last = x.shape[1] - 1
-        for t in range(len(self.feature)):
-            node = np.zeros(len(x), dtype=np.int64)
-            while True:
-                f = self.feature[t][node]
-                inner = f >= 0
-                if not inner.any():
-                    break
-                v, cut = x[rows, f], self.threshold[t][node]
-                right = np.where(f == last, v == cut, v > cut)
-                node = np.where(inner, 2 * node + 1 + right, node)
-            margin[:, t % len(self.labels)] += self.value[t][node]
-        return softmax(margin)
+        return softmax(self.margins(x))
+
+    def predictions(self, x: np.ndarray) -> np.ndarray:
+        return self.margins(x)[:, 0]
 
 
 def softmax(margin: np.ndarray) -> np.ndarray:
@@ -62,86 +85,241 @@ def softmax(margin: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def _score(g, h):
-    return g * g / (h + LEAF_PENALTY)
+def descend(feature: np.ndarray, cut: np.ndarray, columns: np.ndarray, ordered: int) -> np.ndarray:
+    """The node that each row reaches; ``columns`` holds features by row, or their bins if ``cut`` does."""
+    node, rows = np.zeros(columns.shape[1], np.int64), np.arange(columns.shape[1])
+    while True:
+        f = feature[node[rows]]
+        rows, f = rows[f >= 0], f[f >= 0]
+        if not len(rows):
+            return node
+        v, at = columns[f, rows], cut[node[rows]]
+        node[rows] = 2 * node[rows] + 1 + np.where(f < ordered, v > at, v == at)
+
+
+# ------------------------------------------------------------ rows on the cluster
+
+@dataclass
+class Chunk:
+    """Some rows: their bins (feature, row), targets, whether they are held out, and their margins (output, row)."""
+
+    number: int
+    bins: np.ndarray
+    target: np.ndarray
+    held: np.ndarray
+    margin: np.ndarray
+
+
+@dataclass
+class Trees:
+    """The trees of one round while they grow, one per output, with splits in bins."""
+
+    feature: np.ndarray
+    cut: np.ndarray
+    value: np.ndarray
+    ordered: int
+
+
+def into_chunks(rows: DataFrame, cuts: list[np.ndarray], outputs: int, start: float) -> RDD:
+    """Rows (x, y, held) as an RDD of chunks, one per Arrow batch; features without ``cuts`` are codes already."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId()
+        for i, batch in enumerate(b for b in batches if b.num_rows):
+            x = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1).T
+            bins = np.empty(x.shape, np.uint8)
+            for f, column in enumerate(x):
+                bins[f] = np.searchsorted(cuts[f], column) if f < len(cuts) else column
+            chunk = Chunk((part << 20) + i, bins, batch.column(1).to_numpy(zero_copy_only=False),
+                          batch.column(2).to_numpy(zero_copy_only=False), np.full((outputs, batch.num_rows), start))
+            yield pa.record_batch([pa.array([pickle.dumps(chunk)], pa.binary())], ["chunk"])
+
+    return rows.mapInArrow(pack, "chunk binary").rdd.map(lambda r: pickle.loads(r.chunk))
+
+
+class ClusterRows:
+    """Chunks spread over the cluster.  Each round's are kept in memory and checkpointed now and then."""
+
+    def __init__(self, chunks: RDD) -> None:
+        # Drawn rows depend on their place in a chunk, so chunks must not be made anew with other rows: they are stored.
+        self.chunks, self.rounds, self.last = chunks.persist(StorageLevel.MEMORY_AND_DISK), 0, None
+        chunks.checkpoint()
+
+    def advance(self, change: Callable[[Chunk], Chunk]) -> None:
+        self.last, self.chunks = self.chunks, self.chunks.map(change).persist(StorageLevel.MEMORY_AND_DISK)
+        self.rounds += 1
+        if self.rounds % CHECKPOINT_ROUNDS == 0:
+            self.chunks.checkpoint()
+
+    def total(self, measure: Callable[[Chunk], np.ndarray]) -> np.ndarray:
+        found = self.chunks.map(measure).treeReduce(lambda a, b: a + b)
+        if self.last:
+            self.last.unpersist()
+            self.last = None
+        return found
+
 
+class TaskRows:
+    """Chunks in one task's memory."""
 
-def _best_split(hist_g: np.ndarray, hist_h: np.ndarray, cumulative: bool):
-    """Per node the best (gain, feature, bin); ``cumulative``: bins up to the cut go left."""
-    total_g, total_h = hist_g.sum(axis=2, keepdims=True), hist_h.sum(axis=2, keepdims=True)
-    if cumulative:
-        hist_g, hist_h = hist_g.cumsum(axis=2), hist_h.cumsum(axis=2)
-    rest_h = total_h - hist_h
-    gain = _score(hist_g, hist_h) + _score(total_g - hist_g, rest_h) - _score(total_g, total_h)
-    gain[(hist_h < MIN_CHILD_WEIGHT) | (rest_h < MIN_CHILD_WEIGHT)] = 0.0
+    def __init__(self, chunks: Iterator[Chunk]) -> None:
+        self.chunks = list(chunks)
+
+    def advance(self, change: Callable[[Chunk], Chunk]) -> None:
+        self.chunks = [change(c) for c in self.chunks]
+
+    def total(self, measure: Callable[[Chunk], np.ndarray]) -> np.ndarray:
+        return sum(measure(c) for c in self.chunks)
+
+
+def with_trees(chunk: Chunk, grown: Trees) -> Chunk:
+    """The chunk with a round's trees added to its margins."""
+    return replace(chunk, margin=chunk.margin + np.stack([
+        value[descend(feature, cut, chunk.bins, grown.ordered)]
+        for feature, cut, value in zip(grown.feature, grown.cut, grown.value, strict=True)]))
+
+
+def derivatives(chunk: Chunk, growth: Growth, number: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and second derivatives (output, row) of the loss; 0 for rows that the round doesn't see."""
+    rng = np.random.default_rng([growth.seed, number, chunk.number])
+    drawn = (rng.random(len(chunk.target)) < growth.sampling) & ~chunk.held
+    if len(chunk.margin) == 1:
+        return (chunk.margin - chunk.target) * drawn, drawn[None].astype(float)
+    p = softmax(chunk.margin.T).T
+    hit = np.arange(len(p))[:, None] == chunk.target
+    return (p - hit) * drawn, np.maximum(2.0 * p * (1.0 - p), 1e-16) * drawn
+
+
+def sums(chunk: Chunk, first: np.ndarray, second: np.ndarray, grown: Trees, output: np.ndarray, node: np.ndarray,
+         use: np.ndarray) -> np.ndarray:
+    """Summed derivatives (2, node, feature, bin) of some nodes, given in order of their outputs."""
+    out = np.empty((2, len(node), len(use), BINS))
+    for c in np.unique(output):
+        at = np.flatnonzero(output == c)
+        slot = np.full(grown.feature.shape[1], -1)
+        slot[node[at]] = np.arange(len(at))
+        place = slot[descend(grown.feature[c], grown.cut[c], chunk.bins, grown.ordered)]
+        rows = np.flatnonzero((place >= 0) & (second[c] > 0))
+        base, weights = place[rows] * BINS, (first[c][rows], second[c][rows])
+        for i, f in enumerate(use):
+            index = base + chunk.bins[f][rows]
+            for k in (0, 1):
+                out[k, at[0]:at[-1] + 1, i] = np.bincount(index, weights[k], len(at) * BINS).reshape(-1, BINS)
+    return out
+
+
+def held_loss(chunk: Chunk) -> np.ndarray:
+    """Summed loss of the rows held out, and their number."""
+    margin, target = chunk.margin[:, chunk.held], chunk.target[chunk.held]
+    if len(margin) == 1:
+        return np.array([((margin[0] - target) ** 2).sum(), len(target)])
+    p = softmax(margin.T)[np.arange(len(target)), target.astype(int)]
+    return np.array([-np.log(np.maximum(p, 1e-300)).sum(), len(target)])
+
+
+# ------------------------------------------------------------ splits
+
+def shrunk(first: np.ndarray, growth: Growth) -> np.ndarray:
+    return np.sign(first) * np.maximum(np.abs(first) - growth.l1, 0.0)
+
+
+def leaf_value(first: np.ndarray, second: np.ndarray, growth: Growth) -> np.ndarray:
+    return -growth.rate * shrunk(first, growth) / (second + growth.l2)
+
+
+def best_splits(found: np.ndarray, coded: np.ndarray, growth: Growth) -> tuple[np.ndarray, ...]:
+    """Per node the best gain, its feature's place, its bin, and the derivatives (2, node) that go left and right."""
+    total = found[:, :, :1].sum(axis=3, keepdims=True)  # the same for every feature
+    right = np.where(coded[:, None], found, total - found.cumsum(axis=3))
+    left = total - right
+    score = lambda d: shrunk(d[0], growth) ** 2 / (d[1] + growth.l2)
+    gain = score(left) + score(right) - score(total)
+    gain[(left[1] < growth.min_weight) | (right[1] < growth.min_weight)] = 0.0
     flat = gain.reshape(len(gain), -1)
     best = flat.argmax(axis=1)
-    return flat[np.arange(len(flat)), best], best // gain.shape[2], best % gain.shape[2]
-
-
-def _grow(bins, station, n_stations, use, use_station, cuts, g, h, depth, rate):
-    """One tree: (feature, threshold, value) by node, and the leaf of every row."""
-    size = 2 ** (depth + 1) - 1
-    feature, threshold = np.full(size, -1), np.zeros(size)
-    leaf = np.zeros(len(g), dtype=np.int64)
-    rows, nodes = np.arange(len(g)), np.array([0])
-    local = np.zeros(len(g), dtype=np.int64)
-    for _ in range(depth):
-        m, f = len(nodes), len(use)
-        first, weights = local * BINS, (g[rows], h[rows])
-        hists = np.empty((2, m, f, BINS))
-        for i, column in enumerate(use):
-            index = first + bins[column][rows]
-            for hist, w in zip(hists, weights):
-                hist[:, i] = np.bincount(index, w, m * BINS).reshape(m, BINS)
-        gain, col, cut = _best_split(*hists, cumulative=True)
-        chosen, at = use[col], np.array([cuts[a][min(b, len(cuts[a]) - 1)] if len(cuts[a]) else np.inf
-                                         for a, b in zip(use[col], cut)])
-        if use_station:
-            index = local * n_stations + station[rows]
-            hists = [np.bincount(index, w, m * n_stations).reshape(m, 1, n_stations) for w in weights]
-            s_gain, _, s_cut = _best_split(*hists, cumulative=False)
-            better = s_gain > gain
-            gain = np.where(better, s_gain, gain)
-            chosen, at = np.where(better, len(bins), chosen), np.where(better, s_cut, at)
-            cut = np.where(better, s_cut, cut)
+    pick = lambda d: d.reshape(2, len(flat), -1)[:, np.arange(len(flat)), best]
+    return flat[np.arange(len(flat)), best], best // BINS, best % BINS, pick(left), pick(right)
+
+
+def grow(rows: ClusterRows | TaskRows, outputs: int, use: np.ndarray, ordered: int, growth: Growth, number: int) -> Trees:
+    """One tree per output, a level at a time.
+
+    Of two sister nodes only the smaller one is summed; the other is what remains of their parent.
+    """
+    size = 2 ** (growth.depth + 1) - 1
+    grown = Trees(np.full((outputs, size), -1), np.zeros((outputs, size), np.int64), np.zeros((outputs, size)), ordered)
+    output, node = np.arange(outputs), np.zeros(outputs, np.int64)
+    measure = lambda output, node: rows.total(
+        lambda chunk: sums(chunk, *derivatives(chunk, growth, number), grown, output, node, use))
+    found = measure(output, node)
+    grown.value[:, 0] = leaf_value(*found[:, :, 0].sum(axis=2), growth)
+    for level in range(growth.depth):
+        gain, place, cut, left, right = best_splits(found, use >= ordered, growth)
         split = gain > MIN_GAIN
-        if not split.any():
+        output, node, left, right = output[split], node[split], left[:, split], right[:, split]
+        grown.feature[output, node], grown.cut[output, node] = use[place[split]], cut[split]
+        grown.value[output, 2 * node + 1] = leaf_value(*left, growth)
+        grown.value[output, 2 * node + 2] = leaf_value(*right, growth)
+        large = np.maximum(left[1], right[1]) >= 2 * growth.min_weight  # others have no child that can be split
+        if level == growth.depth - 1 or not large.any():
             break
-        feature[nodes[split]], threshold[nodes[split]] = chosen[split], at[split]
-        keep = split[local]
-        rows, local = rows[keep], local[keep]
-        by_station = chosen[local] == len(bins)
-        numeric = bins[np.where(by_station, 0, chosen[local]), rows] > cut[local]
-        right = np.where(by_station, station[rows] == cut[local], numeric)
-        leaf[rows] = 2 * nodes[local] + 1 + right
-        nodes, local = np.unique(leaf[rows], return_inverse=True)
-    total_g, total_h = np.bincount(leaf, g, size), np.bincount(leaf, h, size)
-    value = -rate * total_g / (total_h + LEAF_PENALTY)
-    return feature, threshold, value, leaf
-
-
-def fit_softmax(vectors: np.ndarray, stations: np.ndarray, zones: np.ndarray, rounds: int, depth: int,
-                rate: float, sampling: float, seed: int) -> SoftmaxTrees:
-    """Boost ``rounds`` trees per class; each round sees a share of the rows and of the features."""
-    labels, y = np.unique(zones.astype(str), return_inverse=True)
-    names, station = np.unique(stations.astype(str), return_inverse=True)
-    n, width = vectors.shape
-    cuts = [np.unique(np.quantile(vectors[:, f], np.linspace(0, 1, BINS + 1)[1:-1])) for f in range(width)]
-    bins = np.stack([np.searchsorted(c, vectors[:, f], side="left") for f, c in enumerate(cuts)])
-    target = np.eye(len(labels))[y]
-    margin = np.zeros((n, len(labels)))
-    rng = np.random.default_rng(seed)
-    trees = []
-    for _ in range(rounds):
-        p = softmax(margin)
-        drawn = rng.random(n) < sampling
-        use = np.sort(rng.choice(width + 1, max(int(sampling * (width + 1)), 1), replace=False))
-        for c in range(len(labels)):
-            g = np.where(drawn, p[:, c] - target[:, c], 0.0)
-            h = np.where(drawn, np.maximum(2.0 * p[:, c] * (1.0 - p[:, c]), 1e-16), 0.0)
-            *tree, leaf = _grow(bins, station, len(names), use[use < width], width in use, cuts, g, h, depth, rate)
-            trees.append(tree)
-            margin[:, c] += tree[2][leaf]
-    feature, threshold, value = (np.array(a) for a in zip(*trees))
-    return SoftmaxTrees(list(labels), list(names), feature, threshold, value)
+        parents, output, node, by_left = found[:, split][:, large], output[large], node[large], (left[1] <= right[1])[large]
+        smaller = measure(output, 2 * node + 2 - by_left)
+        found = np.concatenate((smaller, parents - smaller), axis=1)
+        output, node = np.tile(output, 2), np.concatenate((2 * node + 2 - by_left, 2 * node + 1 + by_left))
+        order = np.argsort(output, kind="stable")
+        found, output, node = found[:, order], output[order], node[order]
+    return grown
+
+
+def boost(rows: ClusterRows | TaskRows, outputs: int, width: int, ordered: int, growth: Growth) -> list[Trees]:
+    """The rounds' trees, up to the best one if ``growth`` has patience and rows are held out."""
+    rng, trees, losses = np.random.default_rng(growth.seed), [], []
+    for number in range(growth.rounds):
+        use = np.sort(rng.choice(width, max(1, int(growth.sampling * width)), replace=False))
+        trees.append(grow(rows, outputs, use, ordered, growth, number))
+        rows.advance(lambda chunk, grown=trees[-1]: with_trees(chunk, grown))
+        if growth.patience is not None:
+            lost, held = rows.total(held_loss)
+            losses.append(lost / held if held else -number)
+            if len(losses) - 1 - int(np.argmin(losses)) >= growth.patience:
+                break
+    return trees[:int(np.argmin(losses)) + 1] if losses else trees
+
+
+def cut_points(rows: DataFrame, ordered: int) -> list[np.ndarray]:
+    """Per ordered feature up to ``BINS`` - 1 of its values, evenly spread over the rows."""
+    spread = F.array(*[F.lit(i / BINS) for i in range(1, BINS)])
+    found = rows.agg(*[F.percentile_approx(F.col("x")[i], spread, 10_000).alias(f"f{i}") for i in range(ordered)]).first()
+    return [np.unique(values or []) for values in found]
+
+
+def fit(rows: DataFrame, x: Column, y: Column, growth: Growth, ordered: int, labels: list[str] | None = None,
+        held: Column | None = None) -> BoostedTrees:
+    """Boost trees on all rows but those ``held`` out.
+
+    ``x`` is an array of numbers without nulls, the first ``ordered`` of them split by size and the others
+    codes below ``BINS``.  ``y`` is a number, or with ``labels`` one of these.
+    """
+    target = F.array_position(F.array(*map(F.lit, labels)), y) - 1 if labels else y
+    table = rows.select(x.alias("x"), target.cast("double").alias("y"),
+                        (F.lit(False) if held is None else held).alias("held"))
+    spark = rows.sparkSession
+    checkpoint_dir(spark)
+    fitted = table.where(~F.col("held"))
+    about = fitted.agg(F.count(F.lit(1)).alias("n"), F.avg("y").alias("mean"), F.max(F.size("x")).alias("width")).first()
+    if not about["n"]:
+        raise ValueError("there are no rows to learn from")
+    outputs, start = (len(labels), 0.0) if labels else (1, about["mean"])
+    cuts, width = cut_points(fitted, ordered), about["width"]
+    parts = -(-table.count() // TASK_ROWS)
+    chunks = into_chunks(table.repartition(parts), cuts, outputs, start)
+    if parts == 1:
+        kept = chunks.mapPartitions(lambda own: [boost(TaskRows(own), outputs, width, ordered, growth)]).first()
+    else:
+        kept = boost(ClusterRows(chunks), outputs, width, ordered, growth)
+    feature, cut, value = (np.concatenate([getattr(t, name) for t in kept]) for name in ("feature", "cut", "value"))
+    sizes = [*cuts, *[np.arange(BINS)] * (width - ordered)]
+    threshold = np.zeros(feature.shape)
+    for f, points in enumerate(sizes):
+        threshold[feature == f] = np.append(points, np.inf)[np.minimum(cut[feature == f], len(points))]
+    return BoostedTrees(labels or [], start, ordered, feature, threshold, value)

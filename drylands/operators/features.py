@@ -16,7 +16,7 @@ from drylands.sources.tables import CANONICAL_MEASURES
 FORECAST_FEATURES = ["month_sin", "month_cos", "dm_lag1", "dm_lag2", "dm_lag3", "precip_lag1",
                      "temp_lag1", "precip_roll3", "precip_roll6", "precip_roll12", "dm_roll3",
                      "dm_roll6", "temp_roll3", "spi3_lag1", "spi6_lag1"]
-# Inputs of the zone nowcast model, in vector order (station one-hots follow).
+# Inputs of the zone nowcast model, in vector order (the station's digits follow).
 NOWCAST_FEATURES = ["month_sin", "month_cos", "precip_sum", "temp_avg", "temp_max", "temp_min",
                     "de_martonne", "dm_lag1", "dm_lag2", "dm_lag3", "precip_lag1", "temp_lag1",
                     "precip_roll3", "precip_roll6", "precip_roll12", "dm_roll3", "dm_roll6",
@@ -27,6 +27,10 @@ FEATURE_COLUMNS = ["station", "year", "month", *CANONICAL_MEASURES, "de_martonne
                    "dm_roll3", "dm_roll6", "temp_roll3", "spi3", "spi6", "spi12", "spi3_lag1",
                    "spi6_lag1"]
 
+# Hashed digits that stand for a station in the zone models, and their values.
+STATION_DIGITS = 3
+STATION_BASE = 16
+
 TRAIN_END = dt.date(2021, 12, 31)
 VAL_END = dt.date(2022, 12, 31)
 
@@ -72,6 +76,22 @@ def vector_of(cols: list[str]) -> F.Column:
     return F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in cols])
 
 
+def station_codes(station: F.Column) -> F.Column:
+    """A station as a few hashed digits, which tell stations apart without a list of them.
+
+    Models ask "is this digit x?", so one or a few splits single out any station,
+    known or not, and the number of inputs stays the same for any number of stations.
+    """
+    return F.transform(F.sequence(F.lit(1), F.lit(STATION_DIGITS)), lambda i: F.pmod(
+        F.xxhash64(i, station), F.lit(STATION_BASE)).cast("double"))
+
+
+def station_indicators(station: F.Column) -> F.Column:
+    """``station_codes`` with one 0/1 input per digit and value."""
+    return F.flatten(F.transform(station_codes(station), lambda digit: F.transform(
+        F.sequence(F.lit(0), F.lit(STATION_BASE - 1)), lambda v: (v == digit).cast("double"))))
+
+
 def feature_matrix(features: DataFrame) -> DataFrame:
     return trainable(features).select(
         "station", "year", "month",

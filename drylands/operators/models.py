@@ -1,4 +1,4 @@
-"""Pooled MLlib models: forests and boosting for the index and for zones.
+"""Pooled models: forests and boosting for the index and for zones.
 
 Models train on a materialised feature matrix (lineage cut), so every
 MLlib pass re-reads stored rows instead of recomputing the feature windows.
@@ -6,13 +6,15 @@ MLlib pass re-reads stored rows instead of recomputing the feature windows.
 
 from __future__ import annotations
 
-
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from drylands.operators.boosting import BoostedTrees, Growth, fit
+from drylands.operators.features import FORECAST_FEATURES, NOWCAST_FEATURES
+
 # Forest regressor settings: trees, depth, rows per leaf, seed.
 FOREST_TREES = 400
 FOREST_DEPTH = 10
@@ -23,11 +25,12 @@ MAX_BINS = 32
 MAX_MEMORY_MB = 1024
 # Boosted regressor settings.
 BOOST_MAX_ROUNDS = 600
-FIRST_ROUNDS = 100
 BOOST_DEPTH = 5
 BOOST_RATE = 0.05
 BOOST_SAMPLING = 0.85
 BOOST_PATIENCE = 30
+BOOST_L1 = 0.1
+BOOST_L2 = 2.0
 # Zone classifier settings.
 ZONE_FOREST_TREES = 400
 ZONE_FOREST_DEPTH = 14
@@ -49,42 +52,12 @@ def fit_forest_regressor(train: DataFrame, num_trees: int = FOREST_TREES, max_de
     return rf.fit(train)
 
 
-def best_round(losses: list[float], patience: int = BOOST_PATIENCE) -> int:
-    """Rounds to keep: the best validation loss, scanning until ``patience``
-    rounds pass without improvement."""
-    best, best_i = float("inf"), 0
-    for i, loss in enumerate(losses):
-        if loss < best:
-            best, best_i = loss, i
-        elif i - best_i >= patience:
-            break
-    return best_i + 1
-
-
-def fit_boosted_regressor(train: DataFrame, validation: DataFrame | None,
-                          max_rounds: int = BOOST_MAX_ROUNDS, depth: int = BOOST_DEPTH,
-                          rate: float = BOOST_RATE, sampling: float = BOOST_SAMPLING,
-                          patience: int = BOOST_PATIENCE, seed: int = SEED) -> tuple[GBTRegressionModel, int]:
-    """Squared-error boosting with early stopping on validation RMSE.
-
-    Each run is scored round by round on the validation rows and the number of
-    rounds to keep is returned with the model; predictions use only those first
-    rounds.  A first run is short, and twice as long a run follows only while
-    the last one ended before patience ran out.  MLlib has no L1/L2 leaf penalty
-    and samples features per node rather than per tree.
-    """
-    rounds = max_rounds if validation is None or validation.isEmpty() else min(FIRST_ROUNDS, max_rounds)
-    while True:
-        model = GBTRegressor(featuresCol="features", labelCol="label", maxIter=rounds, maxDepth=depth,
-                             stepSize=rate, subsamplingRate=sampling, featureSubsetStrategy=str(sampling),
-                             seed=seed, maxBins=MAX_BINS, maxMemoryInMB=MAX_MEMORY_MB,
-                             lossType="squared").fit(train)
-        if validation is None or validation.isEmpty():
-            return model, model.getNumTrees
-        kept = best_round(list(model.evaluateEachIteration(validation, "squared")), patience)
-        if rounds == max_rounds or kept + patience <= rounds:
-            return model, kept
-        rounds = min(2 * rounds, max_rounds)
+def fit_boosted_regressor(rows: DataFrame, max_rounds: int = BOOST_MAX_ROUNDS) -> BoostedTrees:
+    """Squared-error boosting on the 'train' rows of ``forecast`` vectors, ended by the loss on the 'validation' rows."""
+    growth = Growth(max_rounds, BOOST_DEPTH, BOOST_RATE, BOOST_SAMPLING, l1=BOOST_L1, l2=BOOST_L2,
+                    patience=BOOST_PATIENCE, seed=SEED)
+    return fit(rows.filter(F.col("split").isin("train", "validation")), F.col("forecast"), F.col("label"), growth,
+               ordered=len(FORECAST_FEATURES), held=F.col("split") == "validation")
 
 
 # ------------------------------------------------------------ zone models
@@ -99,6 +72,12 @@ def fit_zone_forest(train: DataFrame, weight_col: str | None = "weight",
     return rf.fit(train)
 
 
+def fit_zone_boosted(rows: DataFrame, labels: list[str], rounds: int = ZONE_BOOST_ROUNDS) -> BoostedTrees:
+    """Softmax boosting on rows (inputs, cls): the nowcast vector and the station's digits, and the zone."""
+    growth = Growth(rounds, ZONE_BOOST_DEPTH, BOOST_RATE, BOOST_SAMPLING, seed=SEED)
+    return fit(rows, F.col("inputs"), F.col("cls"), growth, ordered=len(NOWCAST_FEATURES), labels=labels)
+
+
 def zone_probabilities(scored: DataFrame, labels: list[str], probs: Column) -> DataFrame:
     """Add ``predicted_zone`` and ``probabilities`` sorted by probability, then name.
 
@@ -123,6 +102,3 @@ def class_weight_table(train: DataFrame, label: str = "zone") -> DataFrame:
     return (counts.crossJoin(F.broadcast(totals))
             .select(label, "n", (F.col("total_rows") / (F.col("n_classes") * F.col("n")))
                     .cast("double").alias("weight")))
-
-
-

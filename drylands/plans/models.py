@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.ml.regression import LinearRegression, RandomForestRegressionModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +20,7 @@ from drylands.operators import features as feat
 from drylands.operators import forecast as fc
 from drylands.operators import models as mdl
 from drylands.operators import trees
+from drylands.operators.boosting import BoostedTrees
 from drylands.operators.scoring import conformal_half_width
 from drylands.plans.features import feature_table
 from drylands.session import checkpoint_dir, setting
@@ -208,32 +209,25 @@ def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- boosting
 
-BOOST_SCHEMA = T.StructType([
-    T.StructField("station", T.StringType()), T.StructField("year", T.IntegerType()),
-    T.StructField("month", T.IntegerType()), T.StructField("actual", T.DoubleType()),
-    T.StructField("prediction", T.DoubleType()), T.StructField("rounds", T.IntegerType())])
-
+def boosted_output(spark: SparkSession, model: BoostedTrees, inputs: Column) -> Column:
+    """The model's prediction for an array of inputs, or its class probabilities."""
+    shared = spark.sparkContext.broadcast(model)
 
-def truncated(ens: trees.Ensemble, rounds: int) -> trees.Ensemble:
-    """The first ``rounds`` trees of a boosted ensemble."""
-    from dataclasses import replace
-    return replace(ens, roots=ens.roots[:rounds], weights=ens.weights[:rounds])
+    @F.pandas_udf("array<double>" if model.labels else "double")
+    def output(vectors: pd.Series) -> pd.Series:
+        if not len(vectors):
+            return pd.Series([], dtype=object)
+        x = np.array(vectors.tolist(), dtype=float)
+        return pd.Series(list(shared.value.probabilities(x) if model.labels else shared.value.predictions(x)))
 
+    return output(inputs)
 
-def boosted_predict(rows: DataFrame, ens: trees.Ensemble, rounds: int) -> DataFrame:
-    """Boosted predictions from the kept rounds, per row of (key, forecast, label)."""
-    bc = rows.sparkSession.sparkContext.broadcast(truncated(ens, rounds))
 
-    def run(batches):
-        e = bc.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            yield pd.DataFrame({"station": pdf["station"], "year": pdf["year"], "month": pdf["month"],
-                                "actual": pdf["label"],
-                                "prediction": trees.ensemble_predict(e, _matrix(pdf, "forecast")),
-                                "rounds": np.full(len(pdf), rounds, dtype="int32")})
-    return rows.select("station", "year", "month", "forecast", "label").mapInPandas(run, BOOST_SCHEMA)
+def boosted_predict(rows: DataFrame, model: BoostedTrees) -> DataFrame:
+    """Actual and predicted index of each row, and the number of rounds kept."""
+    return rows.select("station", "year", "month", F.col("label").alias("actual"),
+                       boosted_output(rows.sparkSession, model, F.col("forecast")).alias("prediction"),
+                       F.lit(len(model.feature)).cast("int").alias("rounds"))
 
 
 def boosted_rounds(spark: SparkSession) -> int:
@@ -244,16 +238,25 @@ def boosted_path(spark: SparkSession, data_dir: str) -> str:
     return model_store.store_path(spark, "boosted", data_dir, boosted_rounds(spark))
 
 
+def fit_boosted(spark: SparkSession, data_dir: str, frame: DataFrame) -> BoostedTrees:
+    """Fit the boosted regressor and store it with its feature list."""
+    model = mdl.fit_boosted_regressor(frame, max_rounds=boosted_rounds(spark))
+    model_store.save(spark, boosted_path(spark, data_dir), model, FORECAST_FEATURES, {"rounds": len(model.feature)})
+    return model
+
+
+def served_boosted(spark: SparkSession, data_dir: str, frame: DataFrame) -> BoostedTrees:
+    """The stored boosted regressor for this input, fitted and stored first if absent."""
+    path = boosted_path(spark, data_dir)
+    if model_store.is_complete(spark, path):
+        return model_store.load(spark, path, BoostedTrees)[0]
+    return fit_boosted(spark, data_dir, frame)
+
+
 def boosted_regressor(spark: SparkSession, data_dir: str, frame: DataFrame | None = None) -> DataFrame:
     """Boosted regressor with patience early stopping; test predictions and kept rounds."""
     frame = frame if frame is not None else training_frame(spark, data_dir)
-    model, rounds = mdl.fit_boosted_regressor(
-        _part(frame, "train"), _part(frame, "validation"), max_rounds=boosted_rounds(spark))
-    path = boosted_path(spark, data_dir)
-    model_store.save(spark, path, model, FORECAST_FEATURES, {"rounds": rounds})
-    ens = trees.load_ensemble(spark, path + "/model", model.treeWeights, average=False,
-                              n_features=len(FORECAST_FEATURES))
-    return boosted_predict(frame.filter(F.col("split") == "test"), ens, rounds)
+    return boosted_predict(frame.filter(F.col("split") == "test"), fit_boosted(spark, data_dir, frame))
 
 
 # ---------------------------------------------------------------- rollouts

@@ -1,6 +1,6 @@
 """Fitted models on storage, with their ordered feature lists and calibration.
 
-A stored model is a folder: the MLlib model, a ``features`` table (name and
+A stored model is a folder: the MLlib model or the boosted trees' table, a ``features`` table (name and
 position), a ``meta`` table of named numbers and, optionally, the
 ``residuals`` a calibration is computed from.  ``_complete`` is written
 last, so a half-written folder is never loaded.
@@ -9,10 +9,14 @@ last, so a half-written folder is never loaded.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
+from drylands.operators.boosting import BoostedTrees
 from drylands.session import output_dir
 from drylands.sources.tables import table_version
 
@@ -36,9 +40,18 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def save(spark: SparkSession, path: str, model, features: list[str], meta: dict[str, float],
-         residuals: DataFrame | None = None) -> None:
+         residuals: DataFrame | None = None, labels: Sequence[str] = ()) -> None:
     root = path.rstrip("/")
-    model.write().overwrite().save(root + "/model")
+    if isinstance(model, BoostedTrees):
+        meta = meta | {"start": model.start, "ordered": model.ordered}
+        trees = pd.DataFrame({"tree": np.arange(len(model.feature)), "feature": model.feature.tolist(),
+                              "threshold": model.threshold.tolist(), "value": model.value.tolist()})
+        spark.createDataFrame(trees, "tree int, feature array<int>, threshold array<double>, value array<double>") \
+            .coalesce(1).write.mode("overwrite").parquet(root + "/model")
+    else:
+        model.write().overwrite().save(root + "/model")
+    spark.createDataFrame(list(enumerate(labels)), "position int, label string") \
+        .coalesce(1).write.mode("overwrite").parquet(root + "/labels")
     spark.createDataFrame(list(enumerate(features)), "position int, feature string") \
         .coalesce(1).write.mode("overwrite").parquet(root + "/features")
     spark.createDataFrame([(k, float(v)) for k, v in meta.items()], "name string, value double") \
@@ -51,11 +64,21 @@ def save(spark: SparkSession, path: str, model, features: list[str], meta: dict[
 def load(spark: SparkSession, path: str, model_class):
     """(model, ordered feature names, meta dict) of a stored model."""
     root = path.rstrip("/")
-    model = model_class.load(root + "/model")
     features = [r.feature for r in spark.read.parquet(root + "/features").orderBy("position").collect()]
     meta = {r.name: r.value for r in spark.read.parquet(root + "/meta").collect()}
+    if model_class is BoostedTrees:
+        trees = spark.read.parquet(root + "/model").toPandas().sort_values("tree")
+        model = BoostedTrees(labels(spark, path), meta["start"], int(meta["ordered"]),
+                             *(np.array(trees[c].tolist()) for c in ("feature", "threshold", "value")))
+    else:
+        model = model_class.load(root + "/model")
     return model, features, meta
 
 
+def labels(spark: SparkSession, path: str) -> list[str]:
+    """The classes of a stored classifier, in the model's order."""
+    return [r.label for r in spark.read.parquet(path.rstrip("/") + "/labels").orderBy("position").collect()]
+
+
 def residuals(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path.rstrip("/") + "/residuals")

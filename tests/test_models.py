@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from drylands.operators import forecast as fc
-from drylands.operators.models import best_round
 from drylands.plans import models as jobs
 
 
@@ -59,12 +58,6 @@ def test_shap_table_laws(forest, frame):
     assert np.allclose(top.shap.abs(), top.m)
 
 
-def test_best_round_patience():
-    losses = [10, 9, 8, 8.5] + [8.1] * 40
-    assert best_round(losses, 30) == 3
-    assert best_round([5, 4, 3], 30) == 3
-
-
 def _brute_rollout(seed, w, b, steps):
     import math
     d = [seed["dm_lag1"], seed["de_martonne"]]
@@ -104,20 +97,10 @@ def test_linear_rollout_matches_step_by_step(spark):
     assert got[0].de_martonne_pred == pytest.approx(1.5 + 0.5 * 20 + 0.2 * 10 + 0.1 * 20 + 0.1 * 15 + 0.05 * 15)
 
 
-def test_boosted_kept_rounds_match_mllib_prefix(spark, frame):
-    from drylands.operators import models as mdl
-    from drylands.operators.trees import load_ensemble
-    import tempfile
-    train = jobs._part(frame, "train")
-    model, rounds = mdl.fit_boosted_regressor(train, jobs._part(frame, "validation"), max_rounds=12,
-                                              patience=3)
-    assert 1 <= rounds <= 12
-    path = tempfile.mkdtemp(prefix="drylands-gbt-")
-    model.write().overwrite().save(path + "/m")
-    ens = load_ensemble(spark, path + "/m", model.treeWeights, average=False, n_features=15)
-    pdf = model.transform(jobs._part(frame, "test").limit(200)).select("forecast", "prediction").toPandas()
-    from drylands.operators.trees import ensemble_predict
-    x = np.array(pdf.forecast.tolist())
-    assert np.allclose(ensemble_predict(ens, x), pdf.prediction, atol=1e-9)
-    out = jobs.boosted_predict(frame.filter(F.col("split") == "test"), ens, rounds).toPandas()
-    assert (out.rounds == rounds).all()
+def test_boosted_regressor_is_stored_with_its_rounds(spark, odd_dir, frame):
+    out = jobs.boosted_regressor(spark, odd_dir, frame).toPandas()
+    stored = jobs.served_boosted(spark, odd_dir, frame)
+    assert (out.rounds == len(stored.feature)).all() and 1 <= len(stored.feature) <= 15
+    again = jobs.boosted_predict(frame.filter(F.col("split") == "test"), stored).toPandas()
+    key = ["station", "year", "month"]
+    assert np.allclose(out.sort_values(key).prediction, again.sort_values(key).prediction)
