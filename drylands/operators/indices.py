@@ -71,7 +71,7 @@ def station_vocabulary(panel: DataFrame) -> DataFrame:
     ranked = ordered_index(codes, ["station"], "position")
     width = codes.agg(F.count(F.lit(1)).cast("int").alias("width"))
     return (ranked.crossJoin(F.broadcast(width))
-            .select("station", "position", F.concat(F.lit("stn_"), F.col("station")).alias("column"),
+            .select("station", F.col("position").cast("int").alias("position"), F.concat(F.lit("stn_"), F.col("station")).alias("column"),
                     "width"))
 
 

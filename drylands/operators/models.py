@@ -38,6 +38,10 @@ ZONE_BOOST_ROUNDS = 400
 ZONE_BOOST_DEPTH = 6
 
 
+class NothingToLearn(ValueError):
+    """There is no row that a model could be fitted on."""
+
+
 def with_vector(df: DataFrame, array_col: str, out: str = "features") -> DataFrame:
     return df.withColumn(out, array_to_vector(F.col(array_col)))
 
@@ -45,6 +49,8 @@ def with_vector(df: DataFrame, array_col: str, out: str = "features") -> DataFra
 def fit_forest_regressor(train: DataFrame, num_trees: int = FOREST_TREES, max_depth: int = FOREST_DEPTH,
                          min_leaf: int = FOREST_MIN_LEAF, seed: int = SEED):
     """Random forest on the ``features`` vector: bootstrap rows, all features per split."""
+    if train.isEmpty():
+        raise NothingToLearn("no station has a complete month to train on")
     rf = RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=num_trees,
                                maxDepth=max_depth, minInstancesPerNode=min_leaf,
                                featureSubsetStrategy="all", bootstrap=True, seed=seed,

@@ -105,10 +105,12 @@ def replicate_rows(df: DataFrame, count_col: str, chunk: int = 65536) -> DataFra
 
 
 def accepted(obs: DataFrame, stations: DataFrame) -> DataFrame:
-    """The readings the quarantine lets through: the panel restricted to known stations."""
-    panel = monthly_panel(obs)
+    """The readings that ``quarantine`` lets through, exactly as they came: one row per key of a known station."""
     codes = stations.select("station").distinct()
-    return panel.join(codes, "station", "left_semi")
+    version = F.struct(*[nan_to_null(F.col(c)) if c in CANONICAL_MEASURES else F.col(c) for c in VERSION_ORDER])
+    rows = obs.filter(valid_month(F.col("month"))).join(codes, "station", "left_semi")
+    kept = rows.groupBy(*KEY).agg(F.max_by(F.struct(*[F.col(c) for c in obs.columns]), version).alias("row"))
+    return kept.select("row.*")
 
 
 def merge_versions(stored: DataFrame | None, batch: DataFrame) -> DataFrame:

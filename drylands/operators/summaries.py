@@ -122,7 +122,7 @@ def kendall_test(years: np.ndarray, values: np.ndarray) -> tuple[float, float]:
         if min(disc, conc) <= 1 and n > 33:
             # Only zero or one pair out of line: the tail is (1 or n) / n!.
             tail = 1.0 if min(disc, conc) == 0 else float(n)
-            p = min(1.0, 2.0 * tail / math.factorial(n))
+            p = min(1.0, 2.0 * tail * math.exp(-math.lgamma(n + 1)))  # n! itself can be too large for a float
         else:
             p = _exact_kendall_p(n, disc)
         return tau, p

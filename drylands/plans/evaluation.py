@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from drylands.functions.numeric import round_half_even
 from drylands.functions.aridity import nan_to_null
 from drylands.operators import scoring
 from drylands.plans.observations import PANEL_SQL, aridity_panel
-from drylands.session import checkpoint_dir, output_dir
+from drylands.session import checkpoint_dir, table_dir
 from drylands.sources.results import read_result, write_result
 from drylands.sources.tables import read_table
 
@@ -275,7 +274,7 @@ def leaderboard_table(scored: DataFrame) -> DataFrame:
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model comparison table, written as a results table and read back."""
     board = leaderboard_table(scored_outputs(spark, data_dir))
-    path = output_dir(spark, "results", uuid.uuid4().hex)
+    path = table_dir(spark, data_dir, "results")
     write_result(board, path, "leaderboard")
     return read_result(spark, path, "leaderboard")
 
@@ -382,6 +381,6 @@ def baseline_comparison(spark: SparkSession, data_dir: str, first_year: int = 20
     """Whether each learned regressor clearly beats each baseline on the same targets; stored as a results table."""
     rows = scoring.regression_rows(scored_outputs(spark, data_dir)).filter(F.col("year") >= first_year)
     rows = rows.withColumns({c: nan_to_null(F.col(c)) for c in ("lower", "upper")})
-    path = output_dir(spark, "results", uuid.uuid4().hex)
+    path = table_dir(spark, data_dir, "results")
     write_result(compare_with_baselines(rows), path, "baseline_comparison")
     return read_result(spark, path, "baseline_comparison")

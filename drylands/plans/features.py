@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from drylands.operators import cleaning, drought, features as feat, windows
 from drylands.operators.indices import with_aridity
 from drylands.operators.summaries import annual_means, target_correlations, trend_test
 from drylands.plans.observations import PANEL_SQL, panel
-from drylands.session import output_dir
+from drylands.session import table_dir
 
 MEASURES = ["temp_avg", "temp_max", "temp_min", "precip_sum"]
 
@@ -172,15 +171,15 @@ def flag_outliers_iqr(spark: SparkSession, data_dir: str, k: float = 3.0) -> Dat
         "station", "year", "month", "outlier_precip_sum", "outlier_temp_avg")
 
 
-def _write_and_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = output_dir(spark, name, uuid.uuid4().hex)
+def _write_and_read(spark: SparkSession, df: DataFrame, data_dir: str, name: str) -> DataFrame:
+    path = table_dir(spark, data_dir, name)
     df.sortWithinPartitions("station", "year", "month").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned panel, written as the cleaned canonical table and read back."""
-    return _write_and_read(spark, cleaning.clean_pipeline(panel(spark, data_dir)), "cleaned")
+    return _write_and_read(spark, cleaning.clean_pipeline(panel(spark, data_dir)), data_dir, "cleaned")
 
 
 def approx_clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,7 +215,7 @@ def spi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the feature table, store it clustered by station, and read it back."""
-    return _write_and_read(spark, feature_table(spark, data_dir), "features")
+    return _write_and_read(spark, feature_table(spark, data_dir), data_dir, "features")
 
 
 def leak_free_features(spark: SparkSession, data_dir: str, fit_until: dt.date = feat.TRAIN_END) -> DataFrame:
@@ -224,7 +223,7 @@ def leak_free_features(spark: SparkSession, data_dir: str, fit_until: dt.date =
     medians and drought-index fits) learned only from months up to ``fit_until``."""
     fit_rows = feat.month_until(fit_until)
     filled = cleaning.clip_bounds(cleaning.impute_climatology(panel(spark, data_dir), fit_rows=fit_rows))
-    return _write_and_read(spark, feat.build_features(filled, fit_rows), "leak_free_features")
+    return _write_and_read(spark, feat.build_features(filled, fit_rows), data_dir, "leak_free_features")
 
 
 def complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:

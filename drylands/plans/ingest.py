@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 from drylands.operators.cleaning import clean_pipeline
-from drylands.session import checkpoint_dir, output_dir
+from drylands.session import checkpoint_dir, table_dir
 from drylands.sources import station_files as sf
 from drylands.sources.canonical import write_canonical
 from drylands.sources.tables import CANONICAL_COLUMNS, read_table
@@ -137,28 +136,28 @@ def ingest_raw_files(spark: SparkSession, data_dir: str, folder: str | None = No
     """Whole files, from the table ``raw_files`` or from ``folder``, to the uncleaned canonical table."""
     files = read_folder(spark, folder) if folder else read_table(spark, data_dir, "raw_files")
     rows, skipped = sf.ingest_contents(files, read_table(spark, data_dir, "stations"))
-    path = output_dir(spark, "canonical", uuid.uuid4().hex)
+    path = table_dir(spark, data_dir, "canonical")
     return store_ingested(spark, rows, skipped, path).orderBy("station", "year", "month")
 
 
 def stitch_sensor_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All files of each station's sensors as one gapless monthly series, written and read back."""
     series = sf.stitch_files(*(read_table(spark, data_dir, t) for t in ("station_files", "stations", "sheet_rows")))
-    path = output_dir(spark, "stitched", uuid.uuid4().hex)
-    series.sortWithinPartitions("station", "year", "month").write.parquet(path)
+    path = table_dir(spark, data_dir, "stitched")
+    series.sortWithinPartitions("station", "year", "month").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def ingest_station_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered files to the uncleaned canonical table, sorted by station and month."""
-    path = output_dir(spark, "canonical", uuid.uuid4().hex)
+    path = table_dir(spark, data_dir, "canonical")
     return ingest_files(spark, data_dir, path).orderBy("station", "year", "month")
 
 
 def ingest_and_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ingest job: files to canonical rows, then impute, clip and flag, and
     overwrite the canonical table with the cleaned rows."""
-    path = output_dir(spark, "canonical", uuid.uuid4().hex)
+    path = table_dir(spark, data_dir, "canonical")
     raw = ingest_files(spark, data_dir, path)
     checkpoint_dir(spark)
     # The cleaned rows are materialised in the checkpoint folder first, so

@@ -23,7 +23,7 @@ from drylands.operators import trees
 from drylands.operators.boosting import BoostedTrees
 from drylands.operators.scoring import conformal_half_width
 from drylands.plans.features import feature_table
-from drylands.session import checkpoint_dir, setting
+from drylands.session import checkpoint_dir, setting, table_dir
 from drylands.sources import model_store
 
 FORECAST_FEATURES = feat.FORECAST_FEATURES
@@ -199,10 +199,9 @@ def importance_from(shap: DataFrame) -> DataFrame:
 
 def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean absolute SHAP per forecast feature, ranked; stored as a results table."""
-    from drylands.session import output_dir
     from drylands.sources.results import read_result, write_result
     table = importance_from(shap_values(spark, data_dir))
-    root = output_dir(spark, "results", model_store.store_path(spark, "shap", data_dir).split("/")[-1])
+    root = table_dir(spark, data_dir, "results")
     write_result(table, root, "shap_importance")
     return read_result(spark, root, "shap_importance")
 
@@ -308,14 +307,13 @@ def forest_rollout(spark: SparkSession, data_dir: str, seed_rows: DataFrame,
 def forecast_all_stations(spark: SparkSession, data_dir: str, horizon: int = 12,
                           alpha: float = 0.1) -> DataFrame:
     """Forest rollout for every station with conformal bounds; stored as a results table."""
-    from drylands.session import output_dir
     from drylands.sources.results import read_result, write_result
     served = served_forest(spark, data_dir)
     hw = conformal_width(spark, served, alpha).select("half_width")
     out = forest_rollout(spark, data_dir, seeds(spark, data_dir, horizon), served)
     table = fc.with_bounds(out.crossJoin(F.broadcast(hw)), F.col("half_width")).select(
         "station", "horizon", "year", "month", "de_martonne_pred", "lower", "upper", "aridity_zone")
-    root = output_dir(spark, "results", model_store.store_path(spark, "forecasts", data_dir).split("/")[-1])
+    root = table_dir(spark, data_dir, "results")
     write_result(table, root, "forecasts")
     return read_result(spark, root, "forecasts")
 

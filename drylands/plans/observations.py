@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drylands.operators import indices, panel as panel_ops
 from drylands.operators.summaries import annual_means, zone_distribution
-from drylands.session import output_dir
-from drylands.sources.canonical import (load_canonical_csv, scan_canonical, stored_versions_merge,
+from drylands.session import table_dir
+from drylands.sources.canonical import (load_canonical_csv, scan_canonical, merge_into_store, read_current,
                                         write_canonical_csv)
 from drylands.sources.tables import read_table
 
@@ -214,41 +213,33 @@ def scan_canonical_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows with an impossible month are written aside, next to the job's output.
     """
-    rejects = output_dir(spark, "rejected_months", uuid.uuid4().hex)
+    rejects = table_dir(spark, data_dir, "rejected_months")
     return scan_canonical(spark.read.parquet(f"{data_dir.rstrip('/')}/monthly_obs.parquet"),
                           rejects_path=rejects)
 
 
 def quarantine_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected readings and why; the rejects are also written to a quarantine table."""
+    """Rejected readings and why, written to the table ``quarantine``; the others are written to ``accepted``."""
     obs = read_table(spark, data_dir, "monthly_obs")
     stations = read_table(spark, data_dir, "stations")
-    rejected = panel_ops.quarantine(obs, stations)
-    path = output_dir(spark, "quarantine", uuid.uuid4().hex)
-    rejected.write.mode("overwrite").parquet(path)
+    path = table_dir(spark, data_dir, "quarantine")
+    panel_ops.quarantine(obs, stations).write.mode("overwrite").parquet(path)
+    panel_ops.accepted(obs, stations).write.mode("overwrite").parquet(table_dir(spark, data_dir, "accepted"))
     return spark.read.parquet(path)
 
 
 def upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the readings into a fresh stored table in load-time batches, then merge
-    the last batch again to show that a rerun changes nothing."""
+    """Merge the readings into the stored canonical table, batch by batch as they were loaded."""
     obs = read_table(spark, data_dir, "monthly_obs")
-    store = output_dir(spark, "canonical_store", uuid.uuid4().hex)
-    # Batches by the year the rows were loaded, newest first, so that older
-    # versions arrive after the ones that must win over them.
-    batch_year = F.year("ingested_at")
-    cut_a, cut_b = 2012, 2020
-    batches = [obs.filter(batch_year >= cut_b),
-               obs.filter((batch_year >= cut_a) & (batch_year < cut_b)),
-               obs.filter(batch_year < cut_a)]
-    for batch in batches + batches[-1:]:
-        stored_versions_merge(spark, store, batch)
-    from drylands.sources.canonical import read_current
+    store = table_dir(spark, data_dir, "canonical_store")
+    year = F.year("ingested_at")
+    for batch in (year < 2012, (year >= 2012) & (year < 2020), (year >= 2020) | year.isNull()):
+        merge_into_store(spark, store, obs.filter(batch))
     return read_current(spark, store)
 
 
 def canonical_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The canonical monthly table stored as CSV files and loaded back by column name."""
-    path = output_dir(spark, "canonical_csv", uuid.uuid4().hex)
+    path = table_dir(spark, data_dir, "canonical_csv")
     write_canonical_csv(scan_canonical(read_table(spark, data_dir, "monthly_obs")), path)
     return load_canonical_csv(spark, path)

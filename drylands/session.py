@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -69,6 +70,15 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts])
 
 
+def table_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the table ``name`` made from the input in ``data_dir`` lies, run after run.
+
+    The next run overwrites the table or merges into it, so a frame that reads it
+    is good until then.  Each input folder has tables of its own.
+    """
+    return output_dir(spark, "tables", hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12], name)
+
+
 def local_path(path: str) -> str | None:
     """The local file-system path behind ``path``, or None for remote stores."""
     if path.startswith("file:"):

@@ -1,26 +1,32 @@
 """The canonical monthly table on storage: scan, write, and a versioned store.
 
-The store keeps each merge as a new ``version=N`` partition of one Parquet
-table.  Readers take the highest version (a partition-column aggregate,
-answered from the folder names), so a half-written merge is never read as
-current and rerunning a merge is safe.
+The store keeps its rows in buckets of stations.  A merge writes only the
+buckets it changes, and a list of finished merges says which folder holds each
+bucket's current rows, so a half-written merge is never read and can be rerun.
 """
 
 from __future__ import annotations
 
 import csv
+import uuid
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from drylands.functions.aridity import nan_to_null
 from drylands.functions.calendar import month_date
-from drylands.operators.panel import PANEL_COLUMNS, merge_versions, valid_month
+from drylands.operators.panel import (KEY, PANEL_COLUMNS, VERSION_ORDER, merge_versions, monthly_panel,
+                                      valid_month)
+from drylands.session import checkpoint_dir
 from drylands.sources.tables import CANONICAL_COLUMNS, CANONICAL_MEASURES, SCHEMAS, conform
 
+# Parts of a store that are written as a whole; the list of merges has a row for each part written.
+BUCKETS = 64
+MERGES = "merge long, bucket int, folder string"
+
 SCAN_COLUMNS = [*CANONICAL_COLUMNS, "date"]
 
 
@@ -78,16 +84,20 @@ def write_canonical_csv(df: DataFrame, path: str) -> None:
 
 
 def csv_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """The files of a CSV file set by their header."""
-    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"),
+    """The files of a CSV file set by their header; an empty file has an empty one."""
+    text = spark.read.text(path)
+    lines = text.select("value", F.col("_metadata.file_path").alias("file"),
                                          F.col("_metadata.file_block_start").alias("start"),
                                          F.monotonically_increasing_id().alias("line"))
     first = lines.filter(F.col("start") == 0).groupBy("file").agg(F.min_by("value", "line").alias("header"))
     files: dict[tuple[str, ...], list[str]] = {}
     for r in first.collect():
         header = next(csv.reader([r.header.removeprefix("\ufeff")]))
+        if r.header.count('"') % 2:  # a name with a line break in it
+            header = spark.read.options(**CSV_OPTIONS, multiLine="true").csv(unquote(r.file)).first()
         files.setdefault(tuple(header), []).append(unquote(r.file))
-    return files
+    empty = {unquote(f) for f in text.inputFiles()} - {f for own in files.values() for f in own}
+    return files | ({(): sorted(empty)} if empty else {})
 
 
 def load_canonical_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -110,44 +120,57 @@ def load_canonical_csv(spark: SparkSession, path: str) -> DataFrame:
     return loaded.withColumn("date", month_date(F.col("year"), F.col("month"))).orderBy("station", "date")
 
 
-def _latest(spark: SparkSession, path: str) -> int | None:
-    try:
-        row = spark.read.parquet(path).agg(F.max("version").alias("v")).first()
-    except AnalysisException:
-        return None
-    return None if row is None or row["v"] is None else int(row["v"])
-
-
-def current_version(spark: SparkSession, store: str) -> int | None:
-    """The latest version that was written to its end, as listed in ``_finished``."""
-    return _latest(spark, f"{store.rstrip('/')}/_finished")
+def station_bucket() -> Column:
+    return F.pmod(F.xxhash64("station"), F.lit(BUCKETS)).cast("int")
 
 
-def read_current(spark: SparkSession, store: str) -> DataFrame:
-    """The current canonical table of a versioned store."""
-    version = current_version(spark, store)
-    if version is None:
-        return spark.createDataFrame([], SCHEMAS["monthly_obs"]).select(*PANEL_COLUMNS)
-    return (spark.read.parquet(store).filter(F.col("version") == version)
-            .select(*PANEL_COLUMNS))
-
-
-def stored_versions_merge(spark: SparkSession, store: str, batch: DataFrame) -> int:
-    """Merge a batch of readings into the store; return the new version number.
-
-    One row per (station, year, month) survives: the latest ``ingested_at``,
-    ties to the greatest measures.  Because the rule is a maximum, merging
-    the same batch twice leaves the rows unchanged.
+def current_parts(spark: SparkSession, store: str) -> dict[int, str]:
+    """The folder of each bucket's current rows: the one that the last finished merge named."""
+    try:
+        merges = spark.read.schema(MERGES).parquet(f"{store.rstrip('/')}/merges")
+        last = merges.groupBy("bucket").agg(F.max_by("folder", "merge").alias("folder")).collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = []
+    return {r.bucket: r.folder for r in last}
+
+
+def read_current(spark: SparkSession, store: str, buckets: list[int] | None = None) -> DataFrame:
+    """The current canonical table of a store, or only some of its buckets."""
+    folders = [f for b, f in current_parts(spark, store).items() if buckets is None or b in buckets]
+    schema = T.StructType([f for c in PANEL_COLUMNS for f in SCHEMAS["monthly_obs"].fields if f.name == c])
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{store.rstrip('/')}/{f}" for f in folders])
+
+
+def merge_into_store(spark: SparkSession, store: str, batch: DataFrame) -> list[int]:
+    """Merge a batch of readings into the store; return the buckets that were written anew.
+
+    One row per (station, year, month) survives: the latest ``ingested_at``, ties
+    to the greatest measures.  Stations are dealt to buckets by a hash, and only
+    buckets in which the batch adds or changes a row are written, each to a new
+    folder.  One small file then names the new folders, so readers see all of a
+    merge or nothing, and a merge that broke off can be run again.  Merging the
+    same batch twice writes nothing.  One merge runs at a time.
     """
-    version = current_version(spark, store)
-    stored = None if version is None else read_current(spark, store)
-    merged = merge_versions(stored, conform(batch, SCHEMAS["monthly_obs"]))
-    # A version that a lost job left half written keeps its number and is never read.
-    started = _latest(spark, store)
-    new_version = max(-1 if v is None else v for v in (version, started)) + 1
-    (merged.withColumn("version", F.lit(new_version))
-     .repartitionByRange("station").sortWithinPartitions("station", "year", "month")
-     .write.mode("append").partitionBy("version").parquet(store))
-    spark.createDataFrame([(new_version,)], "version int").coalesce(1).write.mode("append").parquet(
-        f"{store.rstrip('/')}/_finished")
-    return new_version
+    checkpoint_dir(spark)
+    incoming = monthly_panel(conform(batch, SCHEMAS["monthly_obs"])).withColumn("bucket", station_bucket()).checkpoint()
+    version = F.struct(*VERSION_ORDER)
+    reached = [r.bucket for r in incoming.select("bucket").distinct().collect()]  # BUCKETS at most
+    stored = read_current(spark, store, reached)
+    news = incoming.select(*KEY, "bucket", version.alias("new")).join(stored.select(*KEY, version.alias("old")), KEY, "left")
+    changed = sorted(r.bucket for r in news.filter(
+        F.col("old").isNull() | (F.col("new") > F.col("old"))).select("bucket").distinct().collect())
+    if not changed:
+        return []
+    merged = merge_versions(read_current(spark, store, changed), incoming.filter(F.col("bucket").isin(changed))).withColumn("bucket", station_bucket())
+    folder = f"rows/{uuid.uuid4().hex}"
+    (merged.repartitionByRange("bucket", "station").sortWithinPartitions("bucket", "station", "year", "month")
+     .write.partitionBy("bucket").parquet(f"{store.rstrip('/')}/{folder}"))
+    last = spark.read.schema(MERGES).parquet(f"{store.rstrip('/')}/merges").agg(F.max("merge")).first()[0] if current_parts(
+        spark, store) else 0
+    spark.createDataFrame([(last + 1, b, f"{folder}/bucket={b}") for b in changed], MERGES).coalesce(1).write.mode(
+        "append").parquet(f"{store.rstrip('/')}/merges")
+    return changed
