@@ -42,7 +42,7 @@ def fit(sample: np.ndarray, total: int, k: int, recall: float = 0.98, seed: int
     """Centroids by k-means, and as many probed lists as find ``recall`` of true neighbours within the sample."""
     rng = np.random.default_rng(seed)
     rows = unit(sample)
-    lists = int(np.clip(np.sqrt(total) / 2, 1, min(1024, max(1, len(rows) // 8))))
+    lists = int(np.clip(np.sqrt(total) / 2, 1, max(1, len(rows) // 8)))
     centroids = rows[rng.choice(len(rows), lists, replace=False)]
     for _ in range(10):
         nearest = (rows @ centroids.T).argmax(1)
@@ -99,13 +99,14 @@ def neighbours(table: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec
     Centroids and the number of probed lists are fitted on about ``sample``
     vectors; every vector is indexed.  A query's own id is no candidate for it.
     Vectors that are null, empty, zero or hold a null or non-finite component
-    take no part, nor do rows without a key.  Rows repeated under one key are
+    take no part, nor do rows without a key; a shorter vector counts as ending in zeros.  Rows repeated under one key are
     candidates each; equal keys in ``queries`` count once.  Empty tables give
     empty results.  Other columns are not read, whatever their names.
     """
     spark = table.sparkSession
     nonzero = "exists(vector, x -> x <> 0)"
-    vectors = materialise(usable(table, key, vector).where(nonzero), "vectors")
+    vectors, asked = (t.where(nonzero) for t in usable(key, vector, table, queries))
+    vectors = materialise(vectors, "vectors")
     total = vectors.count()
     result = "query_id long, rank int, vec_id long, score double"
     if not total:
@@ -122,7 +123,7 @@ def neighbours(table: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec
     # At least 20 k candidates, even where the nearest lists are short.
     amounts = F.create_map(*[F.lit(x) for pair in sizes.items() for x in pair])
     held = lambda xs: F.aggregate(xs, F.lit(0).cast("long"), lambda s, x: s + F.coalesce(amounts[x], F.lit(0)))
-    asked = usable(queries, key, vector).where(nonzero).dropDuplicates(["id"]).withColumn("near", probed("vector"))
+    asked = asked.dropDuplicates(["id"]).withColumn("near", probed("vector"))
     asked = materialise(asked.select("id", "vector", F.explode(F.filter("near", lambda x, i: (i < index.probes) | (
         held(F.slice("near", 1, i)) < 20 * k))).alias("list")), "asked")
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +53,34 @@ def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     return df.where(F.pmod(F.xxhash64(key), F.lit(scale)) < int(scale * rows / total)).limit(2 * rows)
 
 
+class Covered:
+    """The places that some (start, end) cover, for questions that don't look at all of them."""
+
+    def __init__(self, spans: Iterable[tuple[int, int]] = ()) -> None:
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for a, b in sorted(spans):
+            if self.ends and a <= self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], b)
+            else:
+                self.starts.append(a)
+                self.ends.append(b)
+
+    def within(self, start: int, end: int) -> list[tuple[int, int]]:
+        """The covered stretches that share a place with [start, end), in order."""
+        low, high = bisect_right(self.ends, start), bisect_left(self.starts, end)
+        return list(zip(self.starts[low:high], self.ends[low:high], strict=True))
+
+    def add(self, start: int, end: int) -> bool:
+        """Cover [start, end) unless part of it is covered already; whether it was free."""
+        if self.within(start, end):
+            return False
+        at = bisect_left(self.starts, start)
+        self.starts.insert(at, start)
+        self.ends.insert(at, end)
+        return True
+
+
 def join_spans(spans: Column) -> Column:
     """``kind:start:end`` of each span, comma-joined, in the array's order."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

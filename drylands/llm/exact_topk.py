@@ -106,14 +106,13 @@ def top_k(table: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024,
     Scores are whole numbers and exact up to 2^53.  A query's own id is no
     candidate for it; ties go to smaller ids; a query with fewer candidates
     gets them all.  Vectors that are null, empty or hold a null or non-finite
-    component take no part, nor do rows without a key.  Rows repeated under one
+    component take no part, nor do rows without a key; a shorter vector counts as ending in zeros.  Rows repeated under one
     key are candidates each, and equal rows of ``queries`` count once.  Empty
     tables give empty results.  Other columns are not read, whatever their names.
     """
-    whole = lambda t: usable(t, key, vector).withColumn("vector", F.transform(
-        "vector", lambda x: F.floor(x * scale).cast("double")))
-    vectors, asked = materialise(whole(table), "vectors"), whole(queries).dropDuplicates(["id"])
-    asked = materialise(asked, "queries")
+    vectors, asked = (t.withColumn("vector", F.transform("vector", lambda x: F.floor(x * scale).cast("double")))
+                      for t in usable(key, vector, table, queries))
+    vectors, asked = materialise(vectors, "vectors"), materialise(asked.dropDuplicates(["id"]), "queries")
     longest = vectors.agg(F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)))).first()[0] or 0.0
     blocks = -(-asked.count() // (QUERY_BLOCK * 3 // 4))
     out = [vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")]

@@ -145,13 +145,14 @@ def mix_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", sour
 
     A document drawn twice comes back as two rows, one drawn in part with the
     words of its blocks only, in their order; one never drawn is missing, as
-    are null and empty texts.  Rows repeated exactly count as one.
+    are null and empty texts.  Repeated rows count, and are drawn, one by one.
     """
-    rows = (docs.select(F.struct(*docs.columns).alias("row")).select(
-        F.col("row")[key].alias("id"), F.col("row")[source].alias("source"),
-        F.xxhash64(F.col("row")[text]).alias("mark"), "row").dropDuplicates(["id", "source", "mark"]))
+    hashed = [F.col("row")[c] for c, kind in docs.dtypes if "map<" not in kind]
+    every = docs.select(F.struct(*docs.columns).alias("row")).select(
+        F.col("row")[key].alias("id"), F.col("row")[source].alias("source"), F.xxhash64(*hashed).alias("mark"), "row")
+    rows = every.dropDuplicates(["id", "source", "mark"])  # equal rows differ only in which of their words are drawn
     whole = F.col("row")[text]
-    sizes = materialise(rows.select("id", "source", "mark", words_in(whole).alias("size")), "sizes")
+    sizes = materialise(every.select("id", "source", "mark", words_in(whole).alias("size")), "sizes")
     sources = materialise(sources_of(sizes), "sources")
     placed = materialise(streams(sizes, sources), "streams")
     parts = taken_parts(placed, draw(sources)).groupBy("source_no", "first", "turn").agg(

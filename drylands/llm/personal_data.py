@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from drylands.llm import tagger
-from drylands.llm.common import bounded_sample, count_kind, in_small_batches, join_spans, read_table
+from drylands.llm.common import Covered, bounded_sample, count_kind, in_small_batches, join_spans, read_table
 from drylands.llm.secrets import SPANS
 
 KINDS = ("email", "ip", "card", "phone")
@@ -147,14 +147,14 @@ def labelled_windows(contexts: list[str], n: int = 8000, seed: int = 5) -> tuple
 
 
 def train_on(docs: DataFrame, key: str = "doc_id", text: str = "text", sample_docs: int = 300,
-             steps: int = 500) -> tagger.Tagger:
-    """Train on about ``sample_docs`` documents as context for the labelled spans.
+             steps: int = 500, context: int = 4000) -> tagger.Tagger:
+    """Train on the first ``context`` characters of about ``sample_docs`` documents, with labelled spans put in.
 
     What the patterns already recognise is cut out of the contexts first, so
     no real item stands there without its label.
     """
     texts = [r[0] for r in bounded_sample(docs.select(key, text), key, sample_docs)
-             .select(F.substring(text, 1, 4000)).where(f"`{text}` is not null").collect()]
+             .select(F.substring(text, 1, context)).where(f"`{text}` is not null").collect()]
     plain = [re.sub(r"\S*[0-9@]\S*", "", t) for t in texts]
     x, y, _ = labelled_windows(plain)
     return tagger.fit(x, y, N_CLASSES, N_TAGS, steps=steps)
@@ -204,11 +204,9 @@ def tagged_spans(texts: list[str], model: tagger.Tagger, least: float = 2.0, bat
                     found[i].append((score, KINDS[kind], begin + start, begin + k))
     out = []
     for spans in found:
-        kept: list = []
-        for _, kind, a, b in sorted(spans, key=lambda s: (-s[0], s[2])):
-            if all(b <= c or d <= a for _, c, d in kept):
-                kept.append((kind, a, b))
-        out.append(sorted(kept, key=lambda s: s[1]))
+        kept = Covered()
+        out.append(sorted(((kind, a, b) for _, kind, a, b in sorted(spans, key=lambda s: (-s[0], s[2])) if kept.add(a, b)),
+                          key=lambda s: s[1]))
     return out
 
 
@@ -217,7 +215,8 @@ def find_personal_data(texts: list[str], model: tagger.Tagger) -> list[tuple[lis
     out = []
     for text, extra in zip(texts, tagged_spans(texts, model), strict=True):
         base = pattern_spans(text)
-        out.append((base, [s for s in extra if all(s[2] <= a or b <= s[1] for _, a, b in base)]))
+        covered = Covered((a, b) for _, a, b in base)
+        out.append((base, [s for s in extra if not covered.within(s[1], s[2])]))
     return out
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from drylands.llm.common import WORD, bounded_sample, count_kind, in_small_batches, join_spans, read_table
+from drylands.llm.common import WORD, Covered, bounded_sample, count_kind, in_small_batches, join_spans, read_table
 
 BASE_KINDS = ("assign", "access", "hex")
 
@@ -68,8 +68,8 @@ class RandomStringModel:
             todo += [(lo, lo + start), (lo + end, hi)]
 
 
-    def uncovered(self, text: str, covered: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
-        """The random parts of ``text`` outside the ``covered`` places, which are sorted.
+    def uncovered(self, text: str, covered: Covered, start: int = 0) -> Iterator[tuple[int, int]]:
+        """The random parts of ``text`` outside the ``covered`` places, which count from ``start`` before it.
 
         What is left of a stretch is judged by itself.  If it is too short for
         that, it counts if random strings explain it better; fewer than four
@@ -77,7 +77,7 @@ class RandomStringModel:
         """
         for a, b, _ in self.stretches(text):
             at = a
-            for c, d in [*((c, d) for c, d in covered if a < d and c < b), (b, b)]:
+            for c, d in [*((c - start, d - start) for c, d in covered.within(start + a, start + b)), (b, b)]:
                 part = text[at:max(at, c)]
                 if len(part) == b - a:
                     yield a, b
@@ -158,10 +158,9 @@ def find_secrets(text: str | None, model: RandomStringModel) -> list[tuple[str,
     for at, run in runs:
         spans += [("access", at + m.start(), at + m.end()) for m in ACCESS.finditer(run)]
         spans += [("hex", at + m.start(), at + m.end()) for m in HEX.finditer(run)]
-    known = sorted((a, b) for _, a, b in spans)
+    known = Covered((a, b) for _, a, b in spans)
     for at, run in runs:
-        covered = [(c - at, d - at) for c, d in known if c < at + len(run) and at < d]
-        spans += [("random", at + a, at + b) for a, b in model.uncovered(run, covered)]
+        spans += [("random", at + a, at + b) for a, b in model.uncovered(run, known, at)]
     order = {k: i for i, k in enumerate((*BASE_KINDS, "random"))}
     return sorted(spans, key=lambda s: (s[1], order[s[0]]))
 

@@ -7,6 +7,7 @@ Both are personalised PageRanks over edges between hosts.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,8 +20,9 @@ RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org"
          ("com", "/fr/", "allow"), ("com", "/de/", "block"))
 URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 LINK = r"""(?i)(?:href|src)\s*=\s*["']?(?:https?:)?//([^/?#"'\s>]+)"""
-#: How much of a score follows the links, how many rounds it runs, and the distrust per trust that blocks a host.
-DAMPING, ROUNDS, THRESHOLD = 0.85, 8, 1.0
+#: How much of a score follows the links, how much all scores may still change at the end, and the distrust per trust
+#: that blocks a host.
+DAMPING, RESIDUAL, THRESHOLD = 0.85, 1e-2, 1.0
 
 
 def lower_ascii(text: Column) -> Column:
@@ -51,8 +53,12 @@ def host_edges(pages: DataFrame) -> DataFrame:
             .groupBy("source", "target").agg(F.sum("weight").alias("weight")))
 
 
-def propagate(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, rounds: int = ROUNDS) -> DataFrame:
-    """Rows (host, trust, distrust); ``seeds`` (host, good, bad) share out one unit of each."""
+def propagate(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, residual: float = RESIDUAL) -> DataFrame:
+    """Rows (host, trust, distrust); ``seeds`` (host, good, bad) share out one unit of each.
+
+    Each round changes all scores together by at most ``damping`` times what the
+    last one did, so it is known beforehand when less than ``residual`` is left.
+    """
     total = F.broadcast(seeds.agg(F.greatest(F.sum("good"), F.lit(1.0)).alias("all_good"),
                                   F.greatest(F.sum("bad"), F.lit(1.0)).alias("all_bad")))
     seeds = materialise(seeds.crossJoin(total).select(
@@ -68,7 +74,7 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, roun
         .union(edges.join(into, F.col("target") == F.col("t")).select(
             "target", "source", none, damping * F.col("weight") / F.col("into"))), "ways")
     state = seeds
-    for i in range(rounds):
+    for i in range(math.ceil(math.log(residual / 2) / math.log(damping))):
         moved = state.join(ways, "host").select(
             F.col("to").alias("host"), (F.col("trust") * F.col("forward")).alias("trust"),
             (F.col("distrust") * F.col("backward")).alias("distrust"))

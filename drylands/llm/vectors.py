@@ -8,17 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def usable(table: DataFrame, key: str, vector: str) -> DataFrame:
-    """Rows (id, vector of doubles) whose vector has only finite components.
+def usable(key: str, vector: str, *tables: DataFrame) -> list[DataFrame]:
+    """Per table its rows (id, vector of doubles) whose vector has only finite components.
 
-    Vectors of another length than the commonest are left out, as are rows
-    without a key; the rest is one matrix.
+    All vectors come out as long as the longest: a shorter one counts as ending in
+    zeros, which changes neither lengths nor products.  Rows without a key are left out.
     """
-    rows = table.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector")).where(
+    found = [t.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector")).where(
         "id is not null and vector is not null and size(vector) > 0 and "
-        "forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
-    usual = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("vector") == (usual["n"] if usual else 0))
+        "forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))") for t in tables]
+    longest = max(t.agg(F.max(F.size("vector"))).first()[0] or 0 for t in found)
+    return [t.withColumn("vector", F.concat("vector", F.array_repeat(F.lit(0.0), F.lit(longest) - F.size("vector"))))
+            for t in found]
 
 
 def matrix(column: pa.Array) -> np.ndarray:

@@ -154,3 +154,27 @@ def test_neighbours_recall(vectors):
     assert len(got) == 150 and len(true & {(r.query_id, r.vec_id) for r in got}) >= 0.9 * len(true)
     assert all(abs(r.score - unit[r.query_id] @ unit[r.vec_id]) < 1e-9 for r in got)
     assert ann_search.neighbours(table.limit(0), table).count() == 0
+
+
+def test_repeated_rows_are_mixed_one_by_one(spark):
+    rows = [(1, "a b c", "s", 1)] * 30 + [(1, "a b c", "s", 2)] * 30 + [(None, "a b c", "s", 3)] * 30 + [(2, "x", None, 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n int")
+    taken = mixing.mix_report(docs).toPandas().taken.sum()
+    mixed = mixing.mix_documents(docs).toPandas()
+    assert sum(len(t.split()) for t in mixed.text) == taken > 270 and set(mixed.n) >= {1, 2, 3}
+
+
+def test_vectors_of_mixed_lengths_are_searched(spark):
+    rng = np.random.default_rng(9)
+    rows = [rng.normal(size=n) for n in [8] * 40 + [5] * 60]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    queries = table.where("vec_id in (3, 50, 70)")  # mostly of the shorter kind
+    padded = np.array([np.pad(v, (0, 8 - len(v))) for v in rows])
+    whole, unit = np.floor(1024 * padded), padded / np.linalg.norm(padded, axis=1, keepdims=True)
+    for found, values in ((exact_topk.top_k(table, queries), whole), (ann_search.neighbours(table, queries, k=10), unit)):
+        got = defaultdict(list)
+        for r in sorted(found.collect()):
+            got[r.query_id].append(r.vec_id)
+        for q in (3, 50, 70):
+            want = [i for i in best(values @ values[q], 11) if i != q][:10]
+            assert len(set(want) & set(got[q])) >= (10 if values is whole else 8)
