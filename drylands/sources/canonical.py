@@ -8,6 +8,7 @@ bucket's current rows, so a half-written merge is never read and can be rerun.
 from __future__ import annotations
 
 import csv
+import re
 import uuid
 from urllib.parse import unquote
 
@@ -87,8 +88,7 @@ def csv_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[st
     """The files of a CSV file set by their header; an empty file has an empty one."""
     text = spark.read.text(path)
     lines = text.select("value", F.col("_metadata.file_path").alias("file"),
-                                         F.col("_metadata.file_block_start").alias("start"),
-                                         F.monotonically_increasing_id().alias("line"))
+                        F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("line"))
     first = lines.filter(F.col("start") == 0).groupBy("file").agg(F.min_by("value", "line").alias("header"))
     files: dict[tuple[str, ...], list[str]] = {}
     for r in first.collect():
@@ -96,7 +96,8 @@ def csv_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[st
         if r.header.count('"') % 2:  # a name with a line break in it
             header = spark.read.options(**CSV_OPTIONS, multiLine="true").csv(unquote(r.file)).first()
         files.setdefault(tuple(header), []).append(unquote(r.file))
-    empty = {unquote(f) for f in text.inputFiles()} - {f for own in files.values() for f in own}
+    place = lambda uri: re.sub(r"^file:/+", "/", unquote(uri))  # both forms of a local file's address occur
+    empty = {place(f) for f in text.inputFiles()} - {place(f) for own in files.values() for f in own}
     return files | ({(): sorted(empty)} if empty else {})
 
 
