@@ -2,17 +2,11 @@
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drylands.functions.numeric import round_half_even
-from pyspark.sql import types as T
-
 from drylands.functions.aridity import ZONE_NAMES, zone_rank
+from drylands.functions.numeric import normal_tails, round_half_even
 
 
 def annual_means(aridity: DataFrame) -> DataFrame:
@@ -70,107 +64,77 @@ def target_correlations(features: DataFrame, target: str = "de_martonne",
 
 # ---------------------------------------------------------------- trend test
 
-def _normal_sf(z: float) -> float:
-    return 0.5 * math.erfc(z / math.sqrt(2.0))
+LONGEST_EXACT = 33  # up to this many values without ties, p comes from counting orderings
+
+
+def _ordering_tails() -> list[tuple[int, int, float]]:
+    """Two-sided p for every length and smaller number of discordant pairs, if all orderings are equally likely."""
+    rows, orderings, total = [], [1], 1
+    for n in range(2, LONGEST_EXACT + 1):
+        # A further value can be put in n places, which adds 0 to n - 1 discordant pairs.
+        orderings = [sum(orderings[max(0, k - n + 1):k + 1]) for k in range(len(orderings) + n - 1)]
+        total *= n
+        tail = 0
+        for pairs in range(n * (n - 1) // 4 + 1):
+            tail += orderings[pairs]
+            rows.append((n, pairs, min(1.0, 2 * tail / total)))
+    return rows
 
 
-def _exact_kendall_p(n: int, discordant: int) -> float:
-    """Two-sided exact p for Kendall's tau without ties (Kendall's recursion).
+def kendall(series: DataFrame) -> DataFrame:
+    """Add Kendall's ``tau`` (tau-b) and its two-sided ``p_value`` to rows with an array ``values`` in time order.
 
-    Counts permutations of n items by inversion number; the statistic is
-    symmetric, so the p-value doubles the smaller tail.
+    p is exact without ties and either at most 33 values or at most one pair
+    against the trend, else from the tie-corrected normal approximation.
+    Both are NaN for equal values.  Everything stays in column expressions;
+    the exact tails are a table of some 3,000 rows, whatever the data.
     """
-    # counts[k] = permutations of size m with k inversions.
-    counts = [1]
-    for m in range(2, n + 1):
-        new = [0] * (len(counts) + m - 1)
-        acc = 0
-        window = []
-        for k in range(len(new)):
-            if k < len(counts):
-                acc += counts[k]
-            if k - m >= 0 and k - m < len(counts):
-                acc -= counts[k - m]
-            new[k] = acc
-        counts = new
-    total = math.factorial(n)
-    c = min(discordant, n * (n - 1) // 2 - discordant)
-    tail = sum(counts[: c + 1])
-    return min(1.0, 2.0 * tail / total)
-
-
-def kendall_test(years: np.ndarray, values: np.ndarray) -> tuple[float, float]:
-    """Kendall tau-b and its two-sided p for one station's annual series."""
-    n = len(years)
-    dx = np.sign(years[:, None] - years[None, :])
-    dy = np.sign(values[:, None] - values[None, :])
-    iu = np.triu_indices(n, 1)
-    prod = (dx * dy)[iu]
-    conc = int((prod > 0).sum())
-    disc = int((prod < 0).sum())
-    n0 = n * (n - 1) // 2
-    _, tx = np.unique(years, return_counts=True)
-    _, ty = np.unique(values, return_counts=True)
-    n1 = int((tx * (tx - 1) // 2).sum())
-    n2 = int((ty * (ty - 1) // 2).sum())
-    denom = math.sqrt((n0 - n1) * (n0 - n2))
-    if denom == 0:
-        return float("nan"), float("nan")
-    tau = (conc - disc) / denom
-    ties = n1 > 0 or n2 > 0
-    if not ties and (n <= 33 or min(disc, conc) <= 1):
-        if min(disc, conc) <= 1 and n > 33:
-            # Only zero or one pair out of line: the tail is (1 or n) / n!.
-            tail = 1.0 if min(disc, conc) == 0 else float(n)
-            p = min(1.0, 2.0 * tail * math.exp(-math.lgamma(n + 1)))  # n! itself can be too large for a float
-        else:
-            p = _exact_kendall_p(n, disc)
-        return tau, p
-    xtie = tx[tx > 1]
-    ytie = ty[ty > 1]
-    v0 = n * (n - 1) * (2 * n + 5)
-    vt = float((xtie * (xtie - 1) * (2 * xtie + 5)).sum())
-    vu = float((ytie * (ytie - 1) * (2 * ytie + 5)).sum())
-    v1 = float((xtie * (xtie - 1)).sum()) * float((ytie * (ytie - 1)).sum())
-    v2 = float((xtie * (xtie - 1) * (xtie - 2)).sum()) * float((ytie * (ytie - 1) * (ytie - 2)).sum())
-    var = (v0 - vt - vu) / 18.0 + v1 / (2.0 * n * (n - 1)) + v2 / (9.0 * n * (n - 1) * (n - 2))
-    z = (conc - disc) / math.sqrt(var)
-    return tau, min(1.0, 2.0 * _normal_sf(abs(z)))
-
-
-TREND_SCHEMA = T.StructType([
-    T.StructField("station", T.StringType()),
-    T.StructField("tau", T.DoubleType()),
-    T.StructField("p_value", T.DoubleType()),
-])
-
-
-def _kendall_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    years = pdf["year"].to_numpy(dtype=float)
-    values = pdf["dm_mean"].to_numpy(dtype=float)
-    tau, p = kendall_test(years, values)
-    return pd.DataFrame({"station": [pdf["station"].iloc[0]], "tau": [tau], "p_value": [p]})
+    values, n = F.col("values"), F.size("values").cast("double")
+
+    def against_later(v: F.Column, i: F.Column) -> F.Column:
+        return F.aggregate(F.slice(values, i + 2, F.size(values)), F.lit(0), lambda total, w: total + F.when(
+            w > v, 1).when(w < v, -1).otherwise(0))
+
+    def total_of(numbers: F.Column) -> F.Column:
+        return F.aggregate(numbers, F.lit(0.0), lambda total, x: total + x)
+
+    t = F.col("_equal")  # for each value, how many equal it, itself included
+    df = (series.withColumn("_score", total_of(F.transform(values, lambda v, i: against_later(v, i).cast("double"))))
+          .withColumn("_equal", F.transform(values, lambda v: F.size(F.filter(values, lambda w: w == v)).cast("double")))
+          .withColumn("_pairs", n * (n - 1) / 2)
+          .withColumn("_tied", total_of(F.transform(t, lambda x: (x - 1) / 2)))
+          .withColumn("_n", F.size("values"))
+          .withColumn("_against", ((F.col("_pairs") - F.abs("_score")) / 2).cast("int")))
+    tails = series.sparkSession.createDataFrame(_ordering_tails(), "_n int, _against int, _exact double")
+    df = df.join(F.broadcast(tails), ["_n", "_against"], "left")
+    # Orderings with at most one discordant pair: one, or as many as there are values, of n!.
+    log_orderings = total_of(F.transform(F.sequence(F.lit(1), F.col("_n")), lambda k: F.log(k.cast("double"))))
+    near_perfect = 2 * F.exp(F.when(F.col("_against") == 0, 0.0).otherwise(F.log(n)) - log_orderings)
+    variance = (n * (n - 1) * (2 * n + 5) - total_of(F.transform(t, lambda x: (x - 1) * (2 * x + 5)))) / 18
+    p = (F.when(F.col("_tied") > 0, normal_tails(F.col("_score") / F.sqrt(variance)))
+         .when(F.col("_exact").isNotNull(), F.col("_exact"))
+         .when(F.col("_against") <= 1, near_perfect)
+         .otherwise(normal_tails(F.col("_score") / F.sqrt(variance))))
+    varied = F.col("_tied") < F.col("_pairs")
+    return df.select(*series.columns, F.when(varied, F.col("_score") / F.sqrt(
+        F.col("_pairs") * (F.col("_pairs") - F.col("_tied")))).otherwise(F.lit(float("nan"))).alias("tau"),
+        F.when(varied, p).otherwise(F.lit(float("nan"))).alias("p_value"))
 
 
 def trend_test(annual: DataFrame, min_years: int = 4) -> DataFrame:
     """Mann-Kendall trend test and least-squares slope on each station's annual means.
 
-    Slope and counts are JVM aggregates.  Kendall's tau-b and its p-value
-    run per station in Arrow batches; a station's annual series holds one
-    value per year, so every group is small whatever the number of readings.
+    ``annual`` has one row per station and year.  One shuffle gathers each
+    station's means, one value per year, into an array.
     """
-    usable = annual.filter(F.col("dm_mean").isNotNull())
-    stats = usable.groupBy("station").agg(
+    series = (annual.filter(F.col("dm_mean").isNotNull()).groupBy("station").agg(
         F.count(F.lit(1)).alias("n_years"),
-        F.regr_slope("dm_mean", "year").alias("slope_raw"))
-    eligible = stats.filter(F.col("n_years") >= min_years)
-    series = usable.join(eligible.select("station"), "station", "left_semi")
-    kendall = series.select("station", "year", "dm_mean").groupBy("station").applyInPandas(
-        _kendall_group, TREND_SCHEMA)
-    return (eligible.join(kendall, "station")
-            .select("station", "n_years",
-                    round_half_even(F.col("tau"), 3).alias("tau"),
-                    round_half_even(F.col("p_value"), 3).alias("p_value"),
-                    round_half_even(F.col("slope_raw"), 3).alias("slope"),
-                    F.when(F.col("slope_raw") > 0, F.lit("INCREASING"))
-                    .otherwise(F.lit("DECLINING")).alias("direction")))
+        F.regr_slope("dm_mean", "year").alias("slope_raw"),
+        F.sort_array(F.collect_list(F.struct("year", "dm_mean")))["dm_mean"].alias("values"))
+        .filter(F.col("n_years") >= min_years))
+    return kendall(series).select(
+        "station", "n_years",
+        round_half_even(F.col("tau"), 3).alias("tau"),
+        round_half_even(F.col("p_value"), 3).alias("p_value"),
+        round_half_even(F.col("slope_raw"), 3).alias("slope"),
+        F.when(F.col("slope_raw") > 0, F.lit("INCREASING")).otherwise(F.lit("DECLINING")).alias("direction"))

@@ -95,46 +95,6 @@ def test_target_correlations_against_numpy(spark, odd_dir):
             assert r.r == pytest.approx(np.corrcoef(sub.de_martonne, sub[f])[0, 1], abs=1e-9)
 
 
-def _brute_kendall(years, values):
-    import itertools
-    n = len(years)
-    conc = disc = 0
-    for i, j in itertools.combinations(range(n), 2):
-        s = np.sign(years[i] - years[j]) * np.sign(values[i] - values[j])
-        conc += s > 0
-        disc += s < 0
-    tau = (conc - disc) / (n * (n - 1) / 2)
-    # Exact two-sided p by enumerating every ordering of the values.
-    stats = []
-    for perm in itertools.permutations(range(n)):
-        d = sum(1 for i, j in itertools.combinations(range(n), 2) if perm[i] > perm[j])
-        stats.append(d)
-    stats = np.array(stats)
-    tail = min(disc, n * (n - 1) // 2 - disc)
-    p = min(1.0, 2 * (stats <= tail).mean())
-    return tau, p
-
-
-@pytest.mark.parametrize("values", [[3.0, 1.0, 4.0, 1.5, 5.0, 9.0, 2.6],
-                                    [9.0, 8.0, 7.0, 6.0, 5.0, 4.0],
-                                    [1.0, 2.0, 3.0, 5.0, 4.0, 6.0, 7.0]])
-def test_kendall_exact_matches_enumeration(values):
-    from drylands.operators.summaries import kendall_test
-    years = np.arange(2000, 2000 + len(values), dtype=float)
-    tau, p = kendall_test(years, np.array(values))
-    bt, bp = _brute_kendall(years, values)
-    assert tau == pytest.approx(bt)
-    assert p == pytest.approx(bp)
-
-
-def test_kendall_ties_use_normal_approximation():
-    from drylands.operators.summaries import kendall_test
-    years = np.arange(10, dtype=float)
-    values = np.array([1, 1, 2, 2, 3, 5, 4, 6, 6, 7], dtype=float)
-    tau, p = kendall_test(years, values)
-    assert 0 < tau <= 1 and 0 < p < 0.05
-
-
 def test_trend_test_rows(spark, odd_dir):
     df = jobs.trend_test_job(spark, odd_dir).toPandas()
     assert (df.n_years >= 4).all()

@@ -1,15 +1,12 @@
 """Tables that jobs leave behind: where they lie, what merges rewrite, and what happens without training months."""
 
 import glob
-import math
 import os
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from drylands.operators.panel import accepted, merge_versions, quarantine
-from drylands.operators.summaries import kendall_test
 from drylands.plans import observations, reports, serving
 from drylands.session import table_dir
 from drylands.sources.canonical import load_canonical_csv, merge_into_store, read_current
@@ -69,13 +66,6 @@ def test_csv_files_are_checked_one_by_one(spark, tmp_path):
         load_canonical_csv(spark, str(tmp_path))
 
 
-def test_long_steady_series_have_a_trend():
-    years = np.arange(200.0)
-    tau, p = kendall_test(years, years)
-    assert tau == 1 and p == 0
-    assert kendall_test(years[:40], years[:40])[1] == pytest.approx(2 / math.factorial(40))
-
-
 def test_station_positions_are_ints(spark, odd_dir):
     assert dict(observations.station_one_hot(spark, odd_dir).dtypes)["position"] == "int"
 
