@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from drylands.session import checkpoint_dir
 
-#: Bins per feature; rows of one task at most, about; rows of a chunk; rounds between two checkpoints of the rows.
+#: Bins per feature; rows that one task boosts alone, at most; rows of a chunk; rounds between two checkpoints of the rows.
 BINS, TASK_ROWS, CHUNK_ROWS, CHECKPOINT_ROUNDS = 64, 1 << 16, 1 << 17, 25
 MIN_GAIN = 1e-6
 
@@ -323,9 +323,11 @@ def fit(rows: DataFrame, x: Column, y: Column, growth: Growth, ordered: int, lab
         raise ValueError("there are no rows to learn from")
     outputs, start = (len(labels), 0.0) if labels else (1, about["mean"])
     cuts, width = cut_points(fitted, ordered), about["width"]
-    parts = -(-table.count() // TASK_ROWS)
+    tasks = -(-table.count() // TASK_ROWS)
+    # A level takes a job, so there are no more tasks than cores; each goes through its chunks one by one.
+    parts = min(tasks, max(spark.sparkContext.defaultParallelism, 2))
     chunks = into_chunks(table.repartition(parts), cuts, outputs, start)
-    if parts == 1:
+    if tasks == 1:
         kept = chunks.mapPartitions(lambda own: [boost(TaskRows(own), outputs, width, ordered, growth)]).first()
     else:
         kept = boost(ClusterRows(chunks), outputs, width, ordered, growth)
