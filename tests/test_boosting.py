@@ -107,3 +107,24 @@ def test_one_class_and_no_rows(spark):
     assert model.probabilities(np.full((1, 4), 9.0)).tolist() == [[1.0]]
     with pytest.raises(ValueError, match="no rows"):
         fit(df.limit(0), F.col("x"), F.col("y"), Growth(3, 3), 3)
+
+
+def test_sums_by_pairs_of_features_are_those_of_each_feature():
+    rng = np.random.default_rng(4)
+    chunk = boosting.Chunk(0, rng.integers(0, boosting.BINS, (5, 3000)).astype(np.uint8), rng.integers(0, 3, 3000).astype(float),
+                           np.zeros(3000, bool), rng.normal(size=(3, 3000)))
+    # Class 1 splits by size, then its right child by a code; class 2 is not split yet.
+    feature, cut = np.full((3, 7), -1), np.zeros((3, 7), int)
+    feature[1, [0, 2]], cut[1, [0, 2]] = [3, 4], [20, 7]
+    grown = boosting.Trees(feature, cut, np.zeros((3, 7)), ordered=4)
+    first, second = boosting.derivatives(chunk, boosting.Growth(1, 2), 0)
+    reached = [boosting.descend_bins(feature[c], cut[c], chunk.bins, 4) for c in range(3)]
+    for c in range(3):
+        assert (reached[c] == boosting.descend(feature[c], cut[c], chunk.bins, 4)).all()
+    output, node, use = np.array([1, 1, 2]), np.array([1, 6, 0]), np.array([0, 2, 4])
+    found = boosting.sums(chunk, first, second, grown, output, node, use)
+    for i, (c, n) in enumerate(zip(output, node)):
+        for j, f in enumerate(use):
+            for k, values in enumerate((first, second)):
+                here = np.where(reached[c] == n, values[c], 0.0)
+                assert np.allclose(found[k, i, j], np.bincount(chunk.bins[f], here, boosting.BINS), atol=1e-9)
