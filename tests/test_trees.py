@@ -2,11 +2,12 @@
 
 import itertools
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
 
-from drylands.operators.trees import (Ensemble, _depth, ensemble_predict, expected_value,
+from drylands.operators.trees import (Ensemble, LeafPaths, _depth, ensemble_predict, expected_value,
                                       interpolated_quantile, leaf_paths, shap_values)
 
 
@@ -77,3 +78,15 @@ def test_interpolated_quantile():
     v = np.arange(1.0, 49.0)[None, :]
     assert interpolated_quantile(v, 0.9375)[0] == pytest.approx(45.0625)
     assert interpolated_quantile(v, 0.0)[0] == 1.0 and interpolated_quantile(v, 1.0)[0] == 48.0
+
+
+def test_shap_tables_of_many_long_paths_stay_small():
+    # Made-up leaves whose paths ask for nine of fifteen features each.
+    rng = np.random.default_rng(1)
+    feature = rng.random((1000, 15)).argsort(axis=1)[:, :9]
+    paths = LeafPaths(feature, np.zeros(feature.shape), np.full(feature.shape, np.inf), rng.random(feature.shape), rng.random(1000), 9)
+    tracemalloc.start()
+    shap_values(paths, rng.normal(size=(50, 15)), 15)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80e6
